@@ -1,5 +1,6 @@
 """Logistic classifiers of long delays."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,6 +13,8 @@ THRESHOLDS = {"weighted": 0.7, "balanced": 0.6}
 
 # Fitting stops once an iteration, a pass over all rows, improves the loss by less than this share.
 _TOLERANCE = 1e-5
+# An iteration takes a task a few milliseconds for this many rows; fewer are not worth a task.
+_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,8 @@ class Classifier:
             is_long.cast("double").alias("label"),
             F.when(is_long, long_weight).otherwise(short_weight).alias("weight"),
         )
-        return cls(estimator.fit(instances), rows, long_rows, long_mean)
+        tasks = math.ceil(rows / _ROWS_PER_TASK)
+        return cls(estimator.fit(instances.coalesce(tasks)), rows, long_rows, long_mean)
 
     def predict(self, matrix: DataFrame, threshold: float) -> DataFrame:
         """Add the ``probability`` of a long delay and whether it is ``flagged``."""

@@ -5,21 +5,29 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.delays import LONG_DELAY
 from gatehold.operators.codebook import CodeBook
-from gatehold.operators.features import labelled_matrix
-from gatehold.operators.joins import latest_labelled_date
+from gatehold.operators.features import readable_features, with_feature_array, with_labels
+from gatehold.operators.joins import dated, labelled, latest_labelled_date
+from gatehold.operators.sampling import undersample
 from gatehold.runtime import cached, spread
+from gatehold.schemas import FLIGHT
+
+_MATRIX_COLUMNS = ("role", *FLIGHT.names, "delay", "log_label", "is_long", "features")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A lazy feature matrix whose newest day is held out. The split reaches the scan."""
+    """Labelled, dated flights, both ``readable`` and as a ``matrix``; the newest day is held out.
+
+    Both are lazy, and the split by day reaches the scan.
+    """
 
     codebook: CodeBook
+    readable: DataFrame
     matrix: DataFrame
     validation_day: dt.date | None
 
@@ -29,8 +37,25 @@ class TrainingSet:
     ) -> "TrainingSet":
         codebook = CodeBook.fit(departures, weather)
         day = latest_labelled_date(departures)
-        matrix = labelled_matrix(spread(departures), weather, codebook, day, long_delay)
-        return cls(codebook, matrix, day)
+        flights = dated(labelled(spread(departures, "date", "flight")))
+        readable = with_labels(readable_features(flights, weather), day, long_delay)
+        return cls(codebook, readable, _encoded(readable, codebook), day)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.matrix.where(self.is_train)
+
+    @property
+    def validation(self) -> DataFrame:
+        return self.matrix.where(F.col("date") == F.lit(self.validation_day))
+
+    @property
+    def is_train(self) -> Column:
+        return F.col("date") < F.lit(self.validation_day)
+
+    def balanced_sample(self) -> DataFrame:
+        """The matrix rows of all long training delays and as many of the earliest others."""
+        return _encoded(undersample(self.readable.where(self.is_train)), self.codebook)
 
     @contextmanager
     def cached(self, *columns: str) -> Iterator["TrainingSet"]:
@@ -38,10 +63,6 @@ class TrainingSet:
         with cached(self.matrix.select("date", *columns) if columns else self.matrix) as matrix:
             yield replace(self, matrix=matrix)
 
-    @property
-    def train(self) -> DataFrame:
-        return self.matrix.where(F.col("date") < F.lit(self.validation_day))
 
-    @property
-    def validation(self) -> DataFrame:
-        return self.matrix.where(F.col("date") == F.lit(self.validation_day))
+def _encoded(readable: DataFrame, codebook: CodeBook) -> DataFrame:
+    return with_feature_array(readable, codebook).select(*_MATRIX_COLUMNS)

@@ -1,14 +1,14 @@
 """Numbers for the text features, fitted once on history and shared by training and scoring."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.operators.joins import labelled, with_weather
-from gatehold.operators.ranking import with_preceding
+from gatehold.operators.ranking import with_position
 from gatehold.operators.shaping import as_lookup
-from gatehold.runtime import checkpointed
 from gatehold.schemas import INT, TEXT, schema
 
 CODES = schema(feature=TEXT, value=TEXT, code=INT)
@@ -23,26 +23,37 @@ BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_CODE = 48
 
 
+@dataclass(frozen=True)
 class CodeBook:
-    """A table of ``feature``, ``value`` and ``code``.
+    """A table of ``CODES``, with each feature's number of values and their size in bytes.
 
     A feature's n values are numbered from 0 in code point order. Null and unseen values take n.
     """
 
-    def __init__(self, codes: DataFrame):
-        self.codes = codes
+    codes: DataFrame
+    sizes: dict[str, int]
+    bytes: dict[str, int]
+
+    @classmethod
+    def of(cls, codes: DataFrame) -> "CodeBook":
+        """Measure a table of codes."""
         measured = codes.groupBy("feature").agg(
             F.count("*"), F.sum(F.octet_length("value") + _BYTES_PER_CODE)
         )
-        self.sizes = dict.fromkeys(TEXT_FEATURES, 0)
-        self._bytes = dict.fromkeys(TEXT_FEATURES, 0)
+        book = cls(codes, dict.fromkeys(TEXT_FEATURES, 0), dict.fromkeys(TEXT_FEATURES, 0))
         for feature, values, size in measured.collect():
-            self.sizes[feature], self._bytes[feature] = values, size
+            book.sizes[feature], book.bytes[feature] = values, size
+        return book
 
     @classmethod
     def fit(cls, departures: DataFrame, weather: DataFrame) -> "CodeBook":
         """Number the ``seen_values``."""
-        return cls(checkpointed(numbered(seen_values(departures, weather))))
+        book = cls.of(with_position(seen_values(departures, weather), ["feature", "value"]))
+        earlier_features = sum(
+            F.when(F.col("feature") > name, size).otherwise(0) for name, size in book.sizes.items()
+        )
+        code = (F.col("position") - earlier_features).cast("int").alias("code")
+        return replace(book, codes=book.codes.select("feature", "value", code))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_code`` for each text feature."""
@@ -50,7 +61,7 @@ class CodeBook:
             codes = self.codes.where(F.col("feature") == feature).selectExpr(
                 f"value AS {feature}", f"code AS {feature}_code"
             )
-            is_small = self._bytes[feature] <= BROADCAST_BYTES
+            is_small = self.bytes[feature] <= BROADCAST_BYTES
             rows = rows.join(F.broadcast(codes) if is_small else as_lookup(codes), feature, "left")
         return rows.fillna({f"{feature}_code": size for feature, size in self.sizes.items()})
 
@@ -64,12 +75,6 @@ def seen_values(departures: DataFrame, weather: DataFrame) -> DataFrame:
     return text_values(flights, _FLIGHT_TEXT).union(text_values(met, _WEATHER_TEXT)).distinct()
 
 
-def numbered(values: DataFrame) -> DataFrame:
-    """Add the ``code`` to distinct pairs of ``feature`` and ``value``."""
-    ranked = with_preceding(values, [F.col("value")], F.lit(1), within=["feature"])
-    return ranked.select("feature", "value", F.col("preceding").cast("int").alias("code"))
-
-
 def text_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``keep``, ``feature`` and ``value`` for each filled feature of each row."""
     values = rows.unpivot(list(keep), list(features), "feature", "value")

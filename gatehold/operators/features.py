@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehold.functions import delays
 from gatehold.operators.codebook import NO_PRECIPITATION, CodeBook
-from gatehold.operators.joins import dated, labelled, with_weather
+from gatehold.operators.joins import with_weather
 from gatehold.schemas import FLIGHT, READING
 
 # The readings that the models use. The others repeat these or are mostly empty.
@@ -72,22 +72,16 @@ def with_feature_array(readable: DataFrame, codebook: CodeBook) -> DataFrame:
     return encoded.selectExpr(*readable.columns, f"array({array}) AS features")
 
 
-def labelled_matrix(
-    departures: DataFrame,
-    weather: DataFrame,
-    codebook: CodeBook,
-    validation_day: dt.date | None,
-    long_delay: int = delays.LONG_DELAY,
+def with_labels(
+    history: DataFrame, validation_day: dt.date | None, long_delay: int = delays.LONG_DELAY
 ) -> DataFrame:
-    """Labelled, dated flights with their ``role``, both labels and ``features``."""
-    rows = with_feature_array(readable_features(dated(labelled(departures)), weather), codebook)
-    return rows.select(
-        F.when(F.col("date") == validation_day, VALIDATION).otherwise(TRAIN).alias("role"),
-        *FLIGHT.names,
-        "delay",
-        delays.log_delay(F.col("delay")).alias("log_label"),
-        delays.is_long(F.col("delay"), long_delay).alias("is_long"),
-        "features",
+    """Add the ``role`` and both labels to flights with a date and a clipped delay."""
+    return history.withColumns(
+        {
+            "role": F.when(F.col("date") == validation_day, VALIDATION).otherwise(TRAIN),
+            "log_label": delays.log_delay(F.col("delay")),
+            "is_long": delays.is_long(F.col("delay"), long_delay),
+        }
     )
 
 

@@ -1,40 +1,27 @@
 """Positions in a global order, computed without a global window."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.runtime import checkpointed
 
+# monotonically_increasing_id has the partition above this bit and the row's number below it.
+_ROW_BITS = 33
 
-def with_preceding(
-    rows: DataFrame, order: Sequence[Column], weight: Column, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``preceding``: the total ``weight`` of the rows that come earlier in ``order``.
-
-    Rows are cut into sorted ranges and each range is summed on its own, starting from the total
-    of the ranges before it. The cuts come from a sample, so the ranges are checkpointed to keep
-    a recomputation from moving them. The count restarts for each value of ``within``, of which
-    there must be only a few.
-    """
-    ranged = checkpointed(
-        rows.repartitionByRange(*within, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_weight": weight}
-        )
-    )
-    keys = [*within, "_range"]
-    totals = ranged.groupBy(*keys).agg(F.sum("_weight").alias("_weight"))
-    starts = totals.select(
-        *keys, _weight_before(Window.partitionBy(*within).orderBy("_range")).alias("_start")
-    )
-    inside = _weight_before(Window.partitionBy(*keys).orderBy(*order))
-    # One row per shuffle partition, however many rows there are.
-    return ranged.join(F.broadcast(starts), keys).select(
-        *rows.columns, (F.col("_start") + inside).alias("preceding")
-    )
 
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, which counts the rows from 0 in this order.
 
-def _weight_before(window: WindowSpec) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+    A distributed sort cuts the rows into ranges, and each range counts on from the sizes of those
+    before it. The cuts come from a sample, so the ranges are checkpointed to keep a recomputation
+    from moving them. Only one number per range is collected.
+    """
+    ranged = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    number = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(ranged.groupBy(number).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[number]
+    return ranged.withColumn("position", start + F.col("_id") % 2**_ROW_BITS).drop("_id")

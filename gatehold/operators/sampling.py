@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.operators.ranking import with_preceding
+from gatehold.operators.ranking import with_position
 
 # The order of flights within a day, nulls last.
 _ORDER_IN_DAY = (
@@ -40,5 +40,5 @@ def _earliest(flights: DataFrame, count: int) -> DataFrame:
     # The serial number lets a range end amid equal rows, however many of them there are.
     numbered = flights.withColumn("_serial", F.monotonically_increasing_id())
     order = [F.col(name).asc_nulls_last() for name in (*_ORDER_IN_DAY, "_serial")]
-    ranked = with_preceding(numbered, order, F.lit(1))
-    return ranked.where(F.col("preceding") < count).select(*flights.columns)
+    ranked = with_position(numbered, order)
+    return ranked.where(F.col("position") < count).select(*flights.columns)

@@ -45,13 +45,14 @@ def mean_retrain(
     """
     state = Warehouse(spark, warehouse).table(MEAN_BATCHES)
     departures, weather = read_history(spark, tables)
-    kept, date = state.read(), F.col("date")
-    if state.exists() and (start := since or kept.agg(F.max(date)).first()[0]):
-        kept, departures = kept.where(date < start), departures.where(date >= start)
+    stored = state.read()
+    if state.exists() and (start := since or stored.agg(F.max("date")).first()[0]):
+        departures = departures.where(F.col("date") >= start)
         first_hour = departures.agg(F.min("datetime_round")).scalar()
         weather = weather.where(F.col("datetime") >= first_hour)
     added = baseline.daily_batches(weighted_history(departures, weather))
-    return baseline.running_state(state.overwrite(kept.unionByName(added)))
+    updated = stored.join(added, "date", "left_anti").unionByName(added)
+    return baseline.running_state(state.overwrite(updated))
 
 
 def baseline_backtest(spark: SparkSession, tables: Tables) -> DataFrame:

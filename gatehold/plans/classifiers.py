@@ -7,7 +7,6 @@ from gatehold.functions.delays import LONG_DELAY
 from gatehold.models.logistic import THRESHOLDS, Classifier
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators import metrics
-from gatehold.operators.sampling import undersample
 from gatehold.plans.steps import figures, read_history
 from gatehold.runtime import cached, local_rows
 from gatehold.schemas import BOOLEAN, DOUBLE, FLIGHT, INT, TEXT, schema
@@ -58,7 +57,7 @@ def balanced_logistic(
     """Classify long delays with a logistic model fitted on as many short delays as long ones."""
     store = Warehouse(spark, warehouse)
     data = TrainingSet.of(*read_history(spark, tables))
-    with cached(undersample(data.train).withColumn("role", F.lit(SAMPLE))) as sample:
+    with cached(data.balanced_sample().withColumn("role", F.lit(SAMPLE))) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
             return local_rows(spark, _FLAGS)
@@ -79,7 +78,7 @@ def long_delay_two_stage(
     """Predict the mean long delay where the balanced classifier flags a flight, and else zero."""
     store = Warehouse(spark, warehouse)
     data = TrainingSet.of(*read_history(spark, tables), bound)
-    with cached(undersample(data.train)) as sample:
+    with cached(data.balanced_sample()) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
             return local_rows(spark, TWO_STAGE_SCORES.schema)
@@ -93,7 +92,7 @@ def long_delay_two_stage(
     store.report(
         "long_delay_two_stage",
         long_flights=classifier.long_rows,
-        long_share=classifier.long_rows / data.train.count(),
+        long_share=classifier.long_rows / data.readable.where(data.is_train).count(),
         sample_accuracy=on_sample["accuracy"],
         validation_specificity=figures(metrics.confusion(scores))["specificity"],
         validation_mae=figures(metrics.errors(scores))["mae"],

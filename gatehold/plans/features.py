@@ -35,8 +35,8 @@ def training_features(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def category_codes(spark: SparkSession, tables: Tables, warehouse: str | None = None) -> DataFrame:
     """Number the values that the text features take in the history, and save the code book."""
-    codes = codebook.numbered(codebook.seen_values(*read_history(spark, tables)))
-    return Warehouse(spark, warehouse).table(CATEGORY_CODES).overwrite(codes)
+    book = codebook.CodeBook.fit(*read_history(spark, tables))
+    return Warehouse(spark, warehouse).table(CATEGORY_CODES).overwrite(book.codes)
 
 
 def training_matrix(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -105,6 +105,19 @@ OBSERVATION = schema(
 WEATHER = schema(schema(origin=TEXT), OBSERVATION)
 FILE_LINES = schema(file_id=LONG, origin=TEXT, line_no=INT, line=TEXT)
 
+# What lands daily, one row per fetch. The first column is an id that is greater for a retry.
+DAILY_FEEDS = {
+    "staged_flights": schema(
+        file_id=LONG, origin=TEXT, feed=TEXT, file_name=TEXT, landed_at=TIMESTAMP, body=TEXT
+    ),
+    "weather_payloads": schema(
+        payload_id=LONG, origin=TEXT, feed=TEXT, fetch_date=DATE, request_date=DATE, body=TEXT
+    ),
+    "listing_pages": schema(
+        page_id=LONG, origin=TEXT, feed=TEXT, fetch_date=DATE, url=TEXT, html=TEXT
+    ),
+    "flight_pages": schema(page_id=LONG, origin=TEXT, fetch_date=DATE, url=TEXT, html=TEXT),
+}
 INPUT_TABLES = {
     "departures": DEPARTURES,
     "departures_to_test": DEPARTURES,
@@ -116,16 +129,7 @@ INPUT_TABLES = {
     "departure_exports": FILE_LINES,
     "weather_exports": FILE_LINES,
     "initial_departures": FILE_LINES,
-    "staged_flights": schema(
-        file_id=LONG, origin=TEXT, feed=TEXT, file_name=TEXT, landed_at=TIMESTAMP, body=TEXT
-    ),
-    "weather_payloads": schema(
-        payload_id=LONG, origin=TEXT, feed=TEXT, fetch_date=DATE, request_date=DATE, body=TEXT
-    ),
-    "listing_pages": schema(
-        page_id=LONG, origin=TEXT, feed=TEXT, fetch_date=DATE, url=TEXT, html=TEXT
-    ),
-    "flight_pages": schema(page_id=LONG, origin=TEXT, fetch_date=DATE, url=TEXT, html=TEXT),
+    **DAILY_FEEDS,
 }
 
 # The daily feeds are named for the day they describe, seen from the day of the fetch.

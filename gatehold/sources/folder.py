@@ -59,6 +59,7 @@ class Journal:
     """Numbered JSON documents in a folder, of which the last is the current one."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:

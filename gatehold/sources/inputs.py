@@ -1,7 +1,10 @@
 """Input tables by name, always with their declared schema.
 
-Jobs take their input as ``Tables``: either a folder that holds ``<name>.parquet`` for each table,
-or a warehouse, or a mapping from table names to Parquet locations or DataFrames.
+Jobs take their input as ``Tables``: a mapping from table names to DataFrames or Parquet locations,
+or a folder. In a folder, a table is the first of these that exists:
+
+- ``<name>/``, as a stored table of a warehouse or as loose raw files (see ``files``);
+- ``<name>.parquet``, a Parquet file or a folder of them.
 """
 
 from collections.abc import Collection, Mapping
@@ -10,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.functions.times import on_days
-from gatehold.schemas import INPUT_TABLES
+from gatehold.schemas import DAILY_FEEDS, FILE_LINES, INPUT_TABLES
+from gatehold.sources import files
 from gatehold.sources.folder import Folder
 from gatehold.sources.layouts import STORED_INPUTS
 from gatehold.sources.table import Table
@@ -22,8 +26,7 @@ def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
     """Whether ``tables`` offers a table of this name."""
     if isinstance(tables, Mapping):
         return name in tables
-    found = _locate(spark, tables, name)
-    return isinstance(found, Table) or Folder(spark, found).exists()
+    return any(Folder(spark, f"{tables}/{name}{end}").exists() for end in (".parquet", ""))
 
 
 def read_table(
@@ -31,12 +34,19 @@ def read_table(
 ) -> DataFrame:
     """An input table. For flights and weather, ``days`` limits what is scanned."""
     schema = INPUT_TABLES[name]
-    found = _locate(spark, tables, name)
-    if isinstance(found, Table):
-        return found.read(found.parts(days=days)).select(*schema.names)
-    rows = found if isinstance(found, DataFrame) else spark.read.schema(schema).parquet(found)
-    if rows.columns != schema.names:
-        rows = rows.select(*schema.names)
+    if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
+        rows = tables[name].select(*schema.names)
+    elif (folder := _own_folder(spark, tables, name)) and name in STORED_INPUTS:
+        stored = Table(spark, folder, STORED_INPUTS[name])
+        if not stored.exists():
+            raise FileNotFoundError(f"{folder} holds no published table")
+        rows = stored.read(stored.parts(days=days)).select(*schema.names)
+    elif folder and schema == FILE_LINES:
+        rows = files.read_lines(spark.read, folder)
+    elif folder and name in DAILY_FEEDS:
+        rows = files.read_documents(spark.read, folder, schema)
+    else:
+        rows = spark.read.schema(schema).parquet(_parquet_path(tables, name))
     if days is None:
         return rows
     moment = schema[STORED_INPUTS[name].day_column]
@@ -51,24 +61,26 @@ def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFr
 def stream_table(
     spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
-    found = _locate(spark, tables, name)
-    if isinstance(found, DataFrame):
-        return found
-    if isinstance(found, Table):
-        raise ValueError(f"{found.path} has rows replaced and cannot be read as a stream")
-    if Folder(spark, found).is_file():
-        # The file source takes a folder or a pattern, so name the one file by a pattern.
-        found = f"{found[:-1]}[{found[-1]}]"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    """A Parquet table or a folder of loose daily files, as a stream of the files that land."""
+    if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
+        return tables[name]
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(found)
+    if name in DAILY_FEEDS and (folder := _own_folder(spark, tables, name)):
+        return files.read_documents(reader, folder, INPUT_TABLES[name])
+    path = _parquet_path(tables, name)
+    if Folder(spark, path).is_file():
+        # The file source takes a folder or a pattern, so name the one file by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.schema(INPUT_TABLES[name]).parquet(path)
 
 
-def _locate(spark: SparkSession, tables: Tables, name: str) -> str | DataFrame | Table:
-    if isinstance(tables, Mapping):
-        return tables[name]
-    if name in STORED_INPUTS and Folder(spark, f"{tables}/{name}/versions").exists():
-        return Table(spark, f"{tables}/{name}", STORED_INPUTS[name])
-    return f"{tables}/{name}.parquet"
+def _own_folder(spark: SparkSession, tables: Tables, name: str) -> str | None:
+    if isinstance(tables, Mapping) or not Folder(spark, f"{tables}/{name}").exists():
+        return None
+    return f"{tables}/{name}"
+
+
+def _parquet_path(tables: Tables, name: str) -> str:
+    return str(tables[name]) if isinstance(tables, Mapping) else f"{tables}/{name}.parquet"

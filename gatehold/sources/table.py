@@ -27,6 +27,7 @@ from gatehold.sources.folder import Folder, Journal
 # Standard CSV quoting, with text kept exactly: Spark's defaults trim it and escape by backslash.
 _CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gatehold.catalog import JOBS
-from gatehold.schemas import INPUT_TABLES
+from gatehold.runtime import local_rows
+from gatehold.schemas import INPUT_TABLES, INT, TEXT, schema
 
 
 def statement(job: str) -> str | None:
@@ -30,6 +31,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def applied(spark, function, texts) -> list:
+    """What a column function gives for each of ``texts``, in their order."""
+    rows = local_rows(spark, schema(number=INT, text=TEXT), list(enumerate(texts)))
+    return [value for _, value in sorted(rows.select("number", function(rows.text)).collect())]
+
+
 def as_rows(result: DataFrame | pa.Table | list) -> list[tuple]:
     """Rows as tuples, in an order that rounding noise does not affect."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

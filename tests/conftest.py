@@ -1,10 +1,16 @@
 """A shared Spark session and the sample tables."""
 
+import itertools
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from gatehold.runtime import build_session
+from gatehold.sources.folder import Journal
+from gatehold.sources.warehouse import Warehouse
+from tests.building import Landing
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +41,56 @@ def medium_tables():
 @pytest.fixture
 def warehouse(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def store(spark, warehouse):
+    return Warehouse(spark, warehouse)
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return Landing(tmp_path / "tables")
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which a job is stopped when it publishes under a given path.
+
+    The stop comes just before the publication, or just after it if ``published``.
+    """
+    add = Journal.add
+
+    @contextmanager
+    def at(path: str, after_successes: int = 0, published: bool = False):
+        passed = itertools.count()
+
+        def interrupted(journal, *args):
+            stops = f"/{path}/" in f"{journal.path}/" and next(passed) >= after_successes
+            if published or not stops:
+                add(journal, *args)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Journal, "add", interrupted)
+            yield
+
+    return at
+
+
+@pytest.fixture(scope="module")
+def ahead_of_time(request):
+    """Start the work of all selected cases of a module, since one tiny job leaves most cores idle.
+
+    Given a function of a case's parameters, returns one that waits for that case's outcome.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+
+    def start(work):
+        futures = [pool.submit(work, **case) for case in cases]
+        return lambda **case: futures[cases.index(case)].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
