@@ -14,6 +14,7 @@ from gatehold.plans import (
     features,
     history,
     loads,
+    monitoring,
     nightly,
     publishing,
     quality,
@@ -36,6 +37,7 @@ _MODULES = (
     evaluation,
     publishing,
     quality,
+    monitoring,
     deliveries,
     aggregates,
     scoring,

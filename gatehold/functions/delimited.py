@@ -1,15 +1,25 @@
 """Strict reading of CSV lines that are already rows of a table.
 
-Spark's CSV reader repairs bad quoting silently and needs one layout for all rows. The feeds need
-broken lines told apart from good ones, and each weather file has a column order of its own.
+Spark's CSV parser repairs bad quoting silently, while the feeds need broken lines told apart from
+good ones. So a line counts as well-formed only if its quotes enclose whole fields and are closed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Standard CSV quoting, with text kept exactly: Spark's defaults trim it and escape by backslash.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
 _CONTENT_THEN_COMMA = rf'"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 
 
@@ -18,20 +28,26 @@ def text_lines(body: Column) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def csv_record(line: Column, names: Sequence[str]) -> Column:
+    """A line as a struct of these text fields; null unless it is well-formed with that many.
+
+    Empty fields are null.
+    """
+    declared = ", ".join(f"`{name}` string" for name in names)
+    fits = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z")
+    return F.when(fits, F.from_csv(line, declared, CSV_DIALECT))
+
+
 def csv_fields(line: Column) -> Column:
-    """A line's fields without enclosing quotes; null unless quotes enclose whole fields.
+    """A line of any width as an array, for files with their own header; null if malformed.
 
-    Inner quotes stay doubled until ``field_value`` is applied, so unused fields cost nothing more.
+    Inner quotes stay doubled until ``field_value`` is applied to the fields that are wanted.
     """
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED), quoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
 
 
 def field_value(field: Column) -> Column:
     """The text that an element of ``csv_fields`` stands for; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
-
-
-def has_width(fields: Column, width: Column | int) -> Column:
-    """Whether a line was well-formed with exactly ``width`` fields. Never null."""
-    return F.coalesce(F.array_size(fields) == width, F.lit(False))

@@ -55,11 +55,12 @@ def fit_airports(matrix: DataFrame, penalty: float) -> DataFrame:
 
 def predict_airports(matrix: DataFrame, models: DataFrame) -> DataFrame:
     """Score each row with its airport's model; null for an airport that has none."""
-    terms = (f"coefficients[{index + 1}] * features[{index}]" for index in range(len(FEATURES)))
+    coefficients = F.col("coefficients")
+    terms = F.transform("features", lambda value, index: value * coefficients[index + 1])
     return (
         matrix.join(models, "origin", "left")
         .fillna({"train_rows": 0})
-        .withColumn("log_prediction", F.expr(" + ".join(["coefficients[0]", *terms])))
+        .withColumn("log_prediction", F.aggregate(terms, coefficients[0], lambda a, b: a + b))
         .withColumn("prediction", minutes_from_log(F.col("log_prediction")))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.numbers import looks_numeric
-from gatehold.operators.joins import dated, labelled, with_match_count
+from gatehold.operators.joins import dated, labelled, rows_per_hour, with_weather
 from gatehold.operators.rejects import REASON
 from gatehold.operators.revisions import FLIGHT_KEY
 from gatehold.operators.weather_files import numeric_texts
@@ -21,7 +21,7 @@ def export_line_counts(exports: DataFrame, judged: DataFrame) -> DataFrame:
         .when(F.col("too_old"), "before_cutoff")
         .otherwise("kept")
     )
-    records = judged.groupBy("origin", "fields", outcome.alias("outcome")).count()
+    records = judged.groupBy("origin", "record", outcome.alias("outcome")).count()
     lines, malformed = F.col("count"), F.col("outcome") == "malformed"
     return (
         records.unionByName(exports.select("origin"), allowMissingColumns=True)
@@ -39,9 +39,10 @@ def export_line_counts(exports: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(records: DataFrame, values: str, width: int) -> DataFrame:
-    """Filled values and apparent type at each of the ``width`` positions of an array column."""
-    cells = records.select(F.posexplode(values).alias("index", "text"))
+def column_profile(records: DataFrame, width: int) -> DataFrame:
+    """Filled values and apparent type at each position of the distinct ``values`` arrays."""
+    distinct = records.select("origin", "values").distinct()
+    cells = distinct.select(F.posexplode("values").alias("index", "text"))
     counted = cells.groupBy("index", "text").count()
     positions = records.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS index")
     text = F.col("text")
@@ -49,7 +50,7 @@ def column_profile(records: DataFrame, values: str, width: int) -> DataFrame:
     def cells_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    filled = cells_where(text != "")
+    filled = cells_where(text.isNotNull())
     numeric = cells_where(text.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z"))
     kind = (
         F.when(filled == 0, "empty")
@@ -97,7 +98,7 @@ def weather_match_counts(departures: DataFrame, weather: DataFrame) -> DataFrame
     hours = dated(labelled(departures)).groupBy("origin", "date", "datetime_round").count()
     flights, matches = F.col("count"), F.coalesce("matches", F.lit(0))
     return (
-        with_match_count(hours, weather)
+        with_weather(hours, rows_per_hour(weather))
         .groupBy("origin", "date")
         .agg(
             F.sum(flights).alias("flights"),

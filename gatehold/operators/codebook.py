@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatehold.operators.joins import labelled, with_weather
 from gatehold.operators.ranking import with_position
-from gatehold.operators.shaping import as_lookup
+from gatehold.operators.shaping import row_bytes, sized_lookup
 from gatehold.schemas import INT, TEXT, schema
 
 CODES = schema(feature=TEXT, value=TEXT, code=INT)
@@ -18,10 +18,6 @@ _WEATHER_TEXT = ("preciptype", "conditions")
 TEXT_FEATURES = (*_FLIGHT_TEXT, *_WEATHER_TEXT)
 NO_PRECIPITATION = "no rain"
 
-# A feature's codes are broadcast while they measure at most this much; beyond, they are shuffled.
-BROADCAST_BYTES = 16 * 2**20
-_BYTES_PER_CODE = 48
-
 
 @dataclass(frozen=True)
 class CodeBook:
@@ -37,9 +33,7 @@ class CodeBook:
     @classmethod
     def of(cls, codes: DataFrame) -> "CodeBook":
         """Measure a table of codes."""
-        measured = codes.groupBy("feature").agg(
-            F.count("*"), F.sum(F.octet_length("value") + _BYTES_PER_CODE)
-        )
+        measured = codes.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(codes)))
         book = cls(codes, dict.fromkeys(TEXT_FEATURES, 0), dict.fromkeys(TEXT_FEATURES, 0))
         for feature, values, size in measured.collect():
             book.sizes[feature], book.bytes[feature] = values, size
@@ -61,8 +55,7 @@ class CodeBook:
             codes = self.codes.where(F.col("feature") == feature).selectExpr(
                 f"value AS {feature}", f"code AS {feature}_code"
             )
-            is_small = self.bytes[feature] <= BROADCAST_BYTES
-            rows = rows.join(F.broadcast(codes) if is_small else as_lookup(codes), feature, "left")
+            rows = rows.join(sized_lookup(codes, self.bytes[feature]), feature, "left")
         return rows.fillna({f"{feature}_code": size for feature, size in self.sizes.items()})
 
 

@@ -4,6 +4,8 @@ Rows are counted per airport and period before any window runs, so a window hold
 day or hour of the calendar, however busy the airport is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,34 @@ def observations_per_hour(weather: DataFrame) -> DataFrame:
     return hours.select("origin", start, "measures.*").fillna(0, ["observations"])
 
 
+def fetches_per_day(attempts: DataFrame) -> DataFrame:
+    """What became of each feed's requests on every day from its first to its last.
+
+    ``attempts`` has a row per fetch, with the ``request`` that it answers and if it is ``usable``.
+    """
+    keys = ("input", "origin", "feed")
+    requests = attempts.groupBy(*keys, "date", "request").agg(
+        F.count("*").alias("attempts"), F.bool_or("usable").alias("usable")
+    )
+    days = _every_period(
+        requests,
+        F.unix_date("date"),
+        keys,
+        requests=F.count("*"),
+        attempts=F.sum("attempts"),
+        failed_requests=F.count_if(~F.col("usable")),
+    )
+    failed = F.col("failed_requests")
+    status = (
+        F.when(F.col("requests") == 0, "missing")
+        .when(failed == F.col("requests"), "failed")
+        .when(failed > 0, "partial")
+        .otherwise("complete")
+    )
+    date = F.date_from_unix_date("period").alias("date")
+    return days.select(*keys, date, "measures.*").fillna(0).withColumn("status", status)
+
+
 def missing_hours(departures: DataFrame, weather: DataFrame) -> DataFrame:
     """Each run of hours without weather between two observed hours, and the flights in it.
 
@@ -86,15 +116,17 @@ def missing_hours(departures: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def _every_period(rows: DataFrame, period: Column, **measures: Column) -> DataFrame:
-    """``measures`` per airport and numbered period, and null for the periods in between."""
+def _every_period(
+    rows: DataFrame, period: Column, keys: Sequence[str] = ("origin",), **measures: Column
+) -> DataFrame:
+    """``measures`` per key and numbered period, and null for the periods in between."""
     named = F.struct(*(measure.alias(name) for name, measure in measures.items()))
     filled = (
-        rows.groupBy("origin", period.alias("filled"))
+        rows.groupBy(*keys, period.alias("filled"))
         .agg(named.alias("measures"))
         .where(F.col("filled").isNotNull())
     )
-    following = F.lead("filled").over(Window.partitionBy("origin").orderBy("filled"))
+    following = F.lead("filled").over(Window.partitionBy(*keys).orderBy("filled"))
     piece_end = F.least(F.col("piece") + (_PIECE - 1), "until")
     return (
         filled.withColumn("until", F.coalesce(following - 1, "filled"))

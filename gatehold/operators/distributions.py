@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.delays import is_long
 from gatehold.operators.codebook import text_values
-from gatehold.operators.shaping import with_summary
+from gatehold.operators.shaping import measured_lookup, with_summary
 
 # A value this close below an edge counts as on it, so rounding cannot move it into the bin before.
 _EDGE_TOLERANCE = 0.000000001
@@ -26,7 +26,7 @@ def histogram(rows: DataFrame, bins: int, keys: Sequence[str] = ()) -> DataFrame
     last = F.when(high > low, bins).otherwise(1)
     place = F.floor(F.try_divide(F.col("value") - low + _EDGE_TOLERANCE, width)).cast("double") + 1
     filled = (
-        with_summary(rows, keys, low=F.min("value"), high=F.max("value"))
+        with_summary(rows, keys, measured_lookup, low=F.min("value"), high=F.max("value"))
         .groupBy(*keys, "low", "high", F.least(place, last).cast("int").alias("bin"))
         .agg(F.sum("weight").alias("flights"))
         .groupBy(*keys, "low", "high")
@@ -52,6 +52,28 @@ def distinct_estimate(*columns: str) -> Column:
     return F.theta_sketch_estimate(sketch)
 
 
+def mean_shifts(train: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far each numeric feature's mean lies from its training mean, in standard deviations.
+
+    Null counts as 0, as it does for the models, so a missing forecast shows as a shift too.
+    """
+    numbers = [f"coalesce(double({name}), 0D) AS {name}" for name in features]
+    moments = [f"struct(avg({name}) mean, stddev_pop({name}) std) {name}" for name in features]
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        overall = rows.selectExpr(*numbers).selectExpr(*moments)
+        return overall.unpivot([], list(features), "feature", side)
+
+    sides = summary(train, "train").join(summary(scoring, "scoring"), "feature")
+    return sides.selectExpr(
+        "feature",
+        "train.mean AS train_mean",
+        "train.std AS train_std",
+        "scoring.mean AS scoring_mean",
+        "try_divide(scoring.mean - train.mean, train.std) AS shift",
+    )
+
+
 def delay_by_value(flights: DataFrame, features: Sequence[str]) -> DataFrame:
     """Flights, mean delay and share of long delays for each value of each of ``features``."""
     totals = ("flights", "minutes", "long")

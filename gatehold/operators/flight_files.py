@@ -1,16 +1,14 @@
 """Departures from the three kinds of flight file: exports, first loads and staged daily files."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.functions.delimited import field_value, has_width
 from gatehold.functions.numbers import digits_only, whole_number
 from gatehold.functions.times import at_hour, clock_time, iso_date, us_date
-from gatehold.operators.lines import body_lines, data_lines
-from gatehold.operators.rejects import judge, unreadable
+from gatehold.operators.lines import body_lines, data_lines, with_record
+from gatehold.operators.rejects import REASON, judge, unreadable
 from gatehold.operators.shaping import evaluated_once
 from gatehold.schemas import EXPORT_FIELDS, FIRST_LOAD_FIELDS, STAGED_FIELDS, TOMORROW
 
@@ -24,48 +22,30 @@ _NAME_BUCKETS = 64
 def judge_exports(exports: DataFrame, cutoff: dt.date = HISTORY_START) -> DataFrame:
     """Judge every data line of the historical exports.
 
-    All 17 ``fields`` are kept, since they define what a duplicate is. A record dated before
+    The whole ``record`` is kept, since it defines what a duplicate is. A record dated before
     ``cutoff`` is ``too_old``: it is not wanted, and so not rejected whatever else it holds.
     """
-    field = _by_position(EXPORT_FIELDS)
-    well_formed = has_width(F.col("fields"), len(EXPORT_FIELDS))
+    flight, delay = F.col("record.flight"), F.col("record.delay")
     rows = _with_values(
-        data_lines(exports),
-        field,
-        date=us_date(field("date")),
-        flight=whole_number(field("flight")),
-        delay=whole_number(field("delay")),
-    ).withColumn("too_old", well_formed & (F.col("date") < cutoff).eqNullSafe(True))
-    wanted = ~F.col("too_old")
-    return judge(
-        rows,
-        malformed=~well_formed,
-        date=F.col("date").isNull(),
-        time=wanted & F.col("scheduled_time").isNull(),
-        flight=wanted & unreadable(field("flight"), F.col("flight")),
-        delay=wanted & unreadable(field("delay"), F.col("delay")),
-    )
+        with_record(data_lines(exports), EXPORT_FIELDS),
+        date=us_date(F.col("record.date")),
+        flight=whole_number(flight),
+        delay=whole_number(delay),
+    ).withColumn("too_old", (F.col("date") < cutoff).eqNullSafe(True))
+    judged = _judge(rows, unreadable(flight, F.col("flight")), delay)
+    return judged.withColumn(REASON, F.when(~F.col("too_old"), F.col(REASON)))
 
 
 def judge_first_loads(files: DataFrame, *, header: bool = True) -> DataFrame:
     """Judge every data line of the first-load files, in the departures layout."""
-    field = _by_position(FIRST_LOAD_FIELDS)
+    flight, delay = F.col("record.flight"), F.col("record.delay")
     rows = _with_values(
-        data_lines(files, header=header),
-        field,
-        date=iso_date(field("date")),
-        flight=whole_number(field("flight"), point_zero=True),
-        delay=whole_number(field("delay"), point_zero=True),
-    )
-    judged = judge(
-        rows,
-        malformed=~has_width(F.col("fields"), len(FIRST_LOAD_FIELDS)),
-        date=F.col("date").isNull(),
-        time=F.col("scheduled_time").isNull(),
-        flight=unreadable(field("flight"), F.col("flight")),
-        delay=unreadable(field("delay"), F.col("delay")),
+        with_record(data_lines(files, header=header), FIRST_LOAD_FIELDS),
+        date=iso_date(F.col("record.date")),
+        flight=whole_number(flight, point_zero=True),
+        delay=whole_number(delay, point_zero=True),
     )
-    return as_departures(judged.drop("fields"))
+    return as_departures(_judge(rows, unreadable(flight, F.col("flight")), delay).drop("record"))
 
 
 def judge_staged_files(files: DataFrame) -> DataFrame:
@@ -73,8 +53,7 @@ def judge_staged_files(files: DataFrame) -> DataFrame:
 
     A schedule has no delays yet, so in the feed ``tomorrow`` that field is ignored.
     """
-    field = _by_position(STAGED_FIELDS)
-    delay_text = F.when(F.col("feed") != TOMORROW, field("delay"))
+    delay = F.when(F.col("feed") != TOMORROW, F.col("record.delay"))
     named = files.select(
         "file_id",
         "origin",
@@ -84,21 +63,12 @@ def judge_staged_files(files: DataFrame) -> DataFrame:
         _staged_source(F.col("file_name")).alias("source"),
     )
     rows = _with_values(
-        data_lines(body_lines(named)),
-        field,
-        date=iso_date(field("date")),
-        flight=digits_only(field("flight")),
-        delay=whole_number(delay_text, point_zero=True),
-    )
-    judged = judge(
-        rows,
-        malformed=~has_width(F.col("fields"), len(STAGED_FIELDS)),
-        date=F.col("date").isNull(),
-        time=F.col("scheduled_time").isNull(),
-        flight=F.col("flight").isNull(),
-        delay=unreadable(delay_text, F.col("delay")),
+        with_record(data_lines(body_lines(named)), STAGED_FIELDS),
+        date=iso_date(F.col("record.date")),
+        flight=digits_only(F.col("record.flight")),
+        delay=whole_number(delay, point_zero=True),
     )
-    return as_departures(judged.drop("fields"))
+    return as_departures(_judge(rows, F.col("flight").isNull(), delay).drop("record"))
 
 
 def as_departures(flights: DataFrame) -> DataFrame:
@@ -112,21 +82,28 @@ def as_departures(flights: DataFrame) -> DataFrame:
     ).drop("scheduled_time")
 
 
-def _by_position(names: Sequence[str]) -> Callable[[str], Column]:
-    return lambda name: field_value(F.get("fields", names.index(name)))
-
-
-def _with_values(lines: DataFrame, field: Callable[[str], Column], **typed: Column) -> DataFrame:
+def _with_values(records: DataFrame, **typed: Column) -> DataFrame:
     """Add the values that all flight files write alike, and the ``typed`` ones that differ."""
     return evaluated_once(
-        lines.withColumnRenamed("file_id", "landing_id"),
-        carrier_code=field("carrier_code"),
-        destination_airport=field("destination_airport"),
-        scheduled_time=clock_time(field("scheduled_time")),
+        records.withColumnRenamed("file_id", "landing_id"),
+        carrier_code=F.col("record.carrier_code"),
+        destination_airport=F.col("record.destination_airport"),
+        scheduled_time=clock_time(F.col("record.scheduled_time")),
         **typed,
     )
 
 
+def _judge(rows: DataFrame, has_bad_flight: Column, delay_text: Column) -> DataFrame:
+    return judge(
+        rows,
+        malformed=F.isnull("record"),
+        date=F.isnull("date"),
+        time=F.isnull("scheduled_time"),
+        flight=has_bad_flight,
+        delay=unreadable(delay_text, F.col("delay")),
+    )
+
+
 def _staged_source(file_name: Column) -> Column:
     """A source that follows from the file's name alone, so a resent file finds its predecessor."""
     day = F.regexp_substr(file_name, F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.delays import clipped
-from gatehold.operators.shaping import as_lookup
+from gatehold.operators.shaping import as_lookup, measured_lookup
 
 
 def labelled(departures: DataFrame) -> DataFrame:
@@ -33,11 +33,9 @@ def with_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return flights.join(hours, _same_hour(), "left").drop("_origin")
 
 
-def with_match_count(flights: DataFrame, weather: DataFrame, *, at_least: int = 1) -> DataFrame:
-    """Add ``matches``, the number of weather rows in the flight's hour, null below ``at_least``."""
-    counts = weather.groupBy("origin", "datetime").agg(F.count("*").alias("matches"))
-    counts = counts.where(F.col("matches") >= at_least)
-    return with_weather(flights, as_lookup(counts)).drop("datetime")
+def rows_per_hour(weather: DataFrame) -> DataFrame:
+    """The number of weather rows that a flight ``matches`` in each airport and hour."""
+    return weather.groupBy("origin", "datetime").agg(F.count("*").alias("matches"))
 
 
 def weighted_history(departures: DataFrame, weather: DataFrame) -> DataFrame:
@@ -47,10 +45,11 @@ def weighted_history(departures: DataFrame, weather: DataFrame) -> DataFrame:
     need no reading can so agree with the training rows without multiplying any, and only the
     few repeated hours take part in the join.
     """
-    flights = with_match_count(dated(labelled(departures)), weather, at_least=2)
+    repeated = measured_lookup(rows_per_hour(weather).where(F.col("matches") > 1))
+    flights = with_weather(dated(labelled(departures)), repeated)
     return flights.withColumns(
         {"delay": clipped(F.col("delay")), "weight": F.coalesce("matches", F.lit(1))}
-    ).drop("matches")
+    ).drop("datetime", "matches")
 
 
 def match_actuals(planned: DataFrame, actuals: DataFrame, moment: str, how: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""The data lines of raw files, split into ``fields``."""
+"""The lines of raw files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.functions.delimited import csv_fields, text_lines
+from gatehold.functions.delimited import csv_record, text_lines
 from gatehold.operators.shaping import evaluated_once
 
 
@@ -14,8 +16,11 @@ def body_lines(files: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, *, header: bool = True) -> DataFrame:
-    """The lines that are neither empty nor the header, with ``csv_fields`` as ``fields``."""
+    """The lines that are neither empty nor the header."""
     filled = lines.where(F.col("line") != "")
-    if header:
-        filled = filled.where(F.col("line_no") != 0)
-    return evaluated_once(filled, fields=csv_fields(F.col("line")))
+    return filled.where(F.col("line_no") != 0) if header else filled
+
+
+def with_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``record``, the line's fields under these names; null for a malformed line."""
+    return evaluated_once(lines, record=csv_record(F.col("line"), names))

@@ -153,6 +153,20 @@ def sweep(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
     return confusion(flags, "model", "threshold_percent", weight="count")
 
 
+def calibration(scores: DataFrame, bands: int) -> DataFrame:
+    """Per model and equal band of probability, what it promised and how often that came true."""
+    band = F.least(F.floor(F.col("probability") * bands) + 1, F.lit(bands)).cast("int")
+    return (
+        classified(scores)
+        .groupBy("model", band.alias("band"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.col("is_long").cast("int")).alias("long_share"),
+        )
+    )
+
+
 def _rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.operators.ranking import with_position
+from gatehold.runtime import checkpointed
 
 # The order of flights within a day, nulls last.
 _ORDER_IN_DAY = (
@@ -38,7 +39,7 @@ def undersample(flights: DataFrame) -> DataFrame:
 
 def _earliest(flights: DataFrame, count: int) -> DataFrame:
     # The serial number lets a range end amid equal rows, however many of them there are.
-    numbered = flights.withColumn("_serial", F.monotonically_increasing_id())
+    numbered = checkpointed(flights.withColumn("_serial", F.monotonically_increasing_id()))
     order = [F.col(name).asc_nulls_last() for name in (*_ORDER_IN_DAY, "_serial")]
     ranked = with_position(numbered, order)
     return ranked.where(F.col("position") < count).select(*flights.columns)

@@ -1,11 +1,15 @@
 """Small idioms that keep the other operators' plans in shape."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.times import day_label
+from gatehold.runtime import checkpointed
+
+# A join side is broadcast on request only while it measures at most this much.
+BROADCAST_BYTES = 32 * 2**20
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -28,14 +32,40 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def with_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def sized_lookup(rows: DataFrame, size: int) -> DataFrame:
+    """A join side of ``size`` bytes: broadcast if that is small, and else ``as_lookup``."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else as_lookup(rows)
+
+
+def measured_lookup(aggregate: DataFrame) -> DataFrame:
+    """Compute a join side now and give it to ``sized_lookup``.
+
+    Spark would find out by itself that the side is small, but only after it has begun to shuffle
+    the other one. Where that is the whole history, measuring first is far cheaper.
+    """
+    rows = checkpointed(aggregate)
+    return sized_lookup(rows, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row of flat columns takes in a hash table."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    return sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(16 * len(rows.columns)))
+
+
+def with_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lookup: Callable[[DataFrame], DataFrame] = as_lookup,
+    **aggregates: Column,
+) -> DataFrame:
     """Give each row aggregates over its group; ``keys`` must not be null.
 
     This is what a window over ``keys`` computes, without moving a group into one task.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if keys:
-        return rows.join(as_lookup(rows.groupBy(*keys).agg(*named)), list(keys))
+        return rows.join(lookup(rows.groupBy(*keys).agg(*named)), list(keys))
     overall = rows.agg(F.struct(*named)).scalar()
     return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
 

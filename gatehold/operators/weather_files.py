@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.functions.delimited import csv_fields, field_value, has_width
+from gatehold.functions.delimited import csv_fields, field_value
 from gatehold.functions.numbers import reading_or_zero
 from gatehold.functions.times import day_label, iso_timestamp
 from gatehold.operators.lines import body_lines, data_lines
@@ -48,7 +48,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     lines = lines.where(
         F.when(F.col(REASON).isNull(), ~is_first & (F.col("line") != "")).otherwise(is_first)
     )
-    return _align(evaluated_once(lines, fields=csv_fields(F.col("line"))))
+    return _align(lines)
 
 
 def answer_source() -> Column:
@@ -116,8 +116,8 @@ def _read_header(files: DataFrame) -> DataFrame:
 
 
 def _align(lines: DataFrame) -> DataFrame:
-    """Reject lines that do not fit their header, and put ``fields`` in the order of ``values``."""
-    judged = judge(lines, malformed=~has_width(F.col("fields"), F.col("width")))
-    ordered = F.transform("positions", lambda position: F.get("fields", position))
-    aligned = evaluated_once(judged, values=F.transform(ordered, field_value))
-    return aligned.drop("fields", "positions", "width")
+    """Reject lines that do not fit their header, and put their fields into ``values``."""
+    rows = evaluated_once(lines, fields=csv_fields(F.col("line")))
+    judged = judge(rows, malformed=~F.array_size("fields").eqNullSafe(F.col("width")))
+    values = F.transform("positions", lambda position: field_value(F.get("fields", position)))
+    return evaluated_once(judged, values=values).drop("fields", "positions", "width")

@@ -52,6 +52,8 @@ JOIN_SCHEDULE_FORECAST = joined("FROM departures_to_test", "FROM weather_predict
 
 TRAINING_FEATURES = _readable(JOIN_HOURLY_WEATHER)
 
+SCORING_FEATURES = _readable(JOIN_SCHEDULE_FORECAST)
+
 DATED_HISTORY = f"""
 SELECT *, date = max(date) OVER () AS held_out FROM ({TRAINING_FEATURES}) WHERE date IS NOT NULL
 """
@@ -70,11 +72,11 @@ FROM ({DATED_HISTORY})
 
 SCORING_MATRIX = f"""
 WITH codes AS ({CATEGORY_CODES})
-SELECT {FLIGHT_COLUMNS}, {_FEATURE_ARRAY} AS features FROM ({_readable(JOIN_SCHEDULE_FORECAST)})
+SELECT {FLIGHT_COLUMNS}, {_FEATURE_ARRAY} AS features FROM ({SCORING_FEATURES})
 """
 
 UNSEEN_CATEGORIES = f"""
 SELECT feature, value, count(*) AS flights, count(DISTINCT origin) AS airports
-FROM ({_text_values(_readable(JOIN_SCHEDULE_FORECAST))})
+FROM ({_text_values(SCORING_FEATURES)})
 ANTI JOIN ({CATEGORY_CODES}) USING (feature, value) GROUP BY feature, value
 """

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehold import schemas
-from gatehold.functions.delimited import has_width
 from gatehold.functions.times import at_time
 from gatehold.operators import audits, weather_files
 from gatehold.operators.flight_files import (
@@ -21,14 +20,14 @@ from gatehold.operators.flight_files import (
     judge_first_loads,
     judge_staged_files,
 )
-from gatehold.operators.lines import data_lines
+from gatehold.operators.lines import data_lines, with_record
 from gatehold.operators.rejects import REASON, accepted, merge_copies
 from gatehold.plans.steps import contents, from_source, read_raw, screened
 from gatehold.schemas import DATE, INT, LONG, READINGS, TEXT, TIMESTAMP, YESTERDAY, schema
 from gatehold.sources import layouts
 from gatehold.sources.inputs import Tables, read_table
 from gatehold.sources.table import Layout
-from gatehold.sources.warehouse import Warehouse
+from gatehold.sources.warehouse import SEEDED, Warehouse
 
 DEPARTURE_HISTORY = Layout(
     "departure_history",
@@ -86,7 +85,7 @@ def backfill_departures(
     table = store.table(layouts.DEPARTURES)
     merged = _distinct_exports(spark, tables, cutoff)
     with _counted(store, "backfill_departures", merged) as (records, count):
-        table.overwrite(as_departures(records), expected_rows=count)
+        table.overwrite(as_departures(records), expected_rows=count, notes=SEEDED)
     return contents(table)
 
 
@@ -109,7 +108,7 @@ def backfill_weather(
     timed = weather_files.with_datetime(_weather_lines(spark, tables))
     merged = merge_copies(weather_files.with_typed_readings(timed, signed=signed)).drop("values")
     with _counted(store, "backfill_weather", merged) as (records, count):
-        table.overwrite(records, expected_rows=count)
+        table.overwrite(records, expected_rows=count, notes=SEEDED)
     return contents(table)
 
 
@@ -176,25 +175,22 @@ def export_row_count_audit(
 
 def export_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show how full each column of both raw histories is and which type it appears to have."""
-    width = len(schemas.EXPORT_FIELDS)
     lines = data_lines(read_raw(spark, tables, "departure_exports"))
-    flights = lines.where(has_width(F.col("fields"), width))
-    hours = accepted(_weather_lines(spark, tables))
-
-    def profile(source: str, records: DataFrame, values: str, positions: int) -> DataFrame:
-        distinct = records.select("origin", values).distinct()
-        columns = audits.column_profile(distinct, values, positions)
-        return columns.select(F.lit(source).alias("source"), "*")
-
-    return profile("departures", flights, "fields", width).union(
-        profile("weather", hours, "values", len(schemas.RAW_WEATHER_COLUMNS))
+    records = with_record(lines, schemas.EXPORT_FIELDS).where(F.isnotnull("record"))
+    flights = audits.column_profile(
+        records.selectExpr("origin", "array(record.*) AS values"), len(schemas.EXPORT_FIELDS)
+    )
+    hours = audits.column_profile(
+        accepted(_weather_lines(spark, tables)), len(schemas.RAW_WEATHER_COLUMNS)
     )
+    both = from_source(flights, "departures").union(from_source(hours, "weather"))
+    return both.select("source", *flights.columns)
 
 
 def _distinct_exports(spark: SparkSession, tables: Tables, cutoff: dt.date) -> DataFrame:
     """Judged export records. Those before the cutoff are dropped ahead of the shuffle."""
     judged = judge_exports(read_raw(spark, tables, "departure_exports"), cutoff)
-    return from_source(merge_copies(judged.where("NOT too_old")).drop("fields"), "exports")
+    return from_source(merge_copies(judged.where("NOT too_old")).drop("record"), "exports")
 
 
 def _weather_lines(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -26,6 +26,8 @@ def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
     """Whether ``tables`` offers a table of this name."""
     if isinstance(tables, Mapping):
         return name in tables
+    if not Folder(spark, tables).exists():
+        raise FileNotFoundError(f"there is no folder of tables at {tables}")
     return any(Folder(spark, f"{tables}/{name}{end}").exists() for end in (".parquet", ""))
 
 

@@ -20,18 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatehold.functions.delimited import CSV_DIALECT
 from gatehold.functions.times import day_label
 from gatehold.runtime import local_rows
 from gatehold.sources.folder import Folder, Journal
 
-# Standard CSV quoting, with text kept exactly: Spark's defaults trim it and escape by backslash.
 _CSV_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
+    **CSV_DIALECT,
     "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "mode": "FAILFAST",
 }
@@ -62,6 +58,27 @@ class Layout:
     def options(self) -> dict[str, Any]:
         return {**_CSV_OPTIONS, "header": self.header} if self.format == "csv" else {}
 
+    @property
+    def labels(self) -> list[str]:
+        """The levels of folders that rows are filed in."""
+        levels = {"day": self.day_column, "load": "source" in self.schema.names}
+        return [label for label, is_used in levels.items() if is_used]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared columns and the ``labels``, distributed for writing."""
+        absent = set(self.optional) - set(rows.columns)
+        values = {name: "NULL" if name in absent else f"`{name}`" for name in self.schema.names}
+        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
+        typed = rows.selectExpr(*(f"CAST({values[n]} AS {kinds[n]}) AS `{n}`" for n in kinds))
+        if self.day_column:
+            typed = typed.withColumn("day", day_label(F.col(self.day_column)))
+        if "load" in self.labels:
+            typed = typed.withColumn("load", F.col("source"))
+        if self.sort_by:
+            return typed.orderBy(*self.labels, *self.sort_by)
+        # Unlike repartition, this splits a busy day over many tasks and merges quiet days.
+        return typed.hint("rebalance", *self.labels) if self.labels else typed
+
 
 class Part(NamedTuple):
     """One folder of files, with the day and source that all its rows share."""
@@ -88,6 +105,8 @@ class Table:
         self._versions = Journal(spark, f"{path}/versions")
         self.version = self._versions.last_number()
         current = self._versions.read(self.version)
+        if current and current["columns"] != layout.schema.simpleString():
+            raise ValueError(f"{path} was created with other columns: {current['columns']}")
         self._parts = [Part.at(folder) for folder in current.get("folders", [])]
         self.notes: dict[str, Any] = current.get("notes", {})
 
@@ -119,6 +138,14 @@ class Table:
         earlier = map(Part.at, self._versions.read(version).get("folders", []))
         return {part.day for part in set(self._parts).symmetric_difference(earlier)}
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never published, for a retention job to remove.
+
+        They are safe to remove once no job that opened the table earlier is still running.
+        """
+        used = {part.folder for part in self._parts}
+        return [f"{self.path}/{found}" for found in self._folders("data/*") if found not in used]
+
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows of the whole table or of some of its ``parts``."""
         layout = self.layout
@@ -140,43 +167,36 @@ class Table:
         With ``expected_rows``, nothing is published unless the new files hold that many rows.
         Returns the parts that were added.
         """
-        added = self._write_files(rows)
+        added = self._write_files(rows, expected_rows)
+        self._publish({*self._parts, *added} - set(replacing), {**self.notes, **(notes or {})})
+        return added
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        expected_rows: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
+        """Replace all rows, and the notes that described them; return the table as read back."""
+        self._publish(self._write_files(rows, expected_rows), dict(notes or {}))
+        return self.read()
+
+    def _write_files(self, rows: DataFrame, expected_rows: int | None) -> list[Part]:
+        layout, folder = self.layout, f"data/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"
+        writer = layout.arrange(rows).write.options(**layout.options).partitionBy(*layout.labels)
+        writer.save(f"{self.path}/{folder}", layout.format)
+        added = [Part.at(found) for found in self._folders(folder)]
         if expected_rows is not None and (stored := self.read(added).count()) != expected_rows:
             raise RowCountError(f"{self.path}: {expected_rows} rows offered, {stored} stored")
-        self._publish({*self._parts, *added} - set(replacing), notes or {})
         return added
 
-    def overwrite(self, rows: DataFrame, *, expected_rows: int | None = None) -> DataFrame:
-        """Replace all rows and return the table as read back."""
-        self.write(rows, replacing=self._parts, expected_rows=expected_rows)
-        return self.read()
+    def _folders(self, under: str) -> list[str]:
+        pattern = "/".join([under, *(f"{label}=*" for label in self.layout.labels)])
+        return Folder(self.spark, self.path).glob(pattern)
 
-    def _write_files(self, rows: DataFrame) -> list[Part]:
-        layout = self.layout
-        absent = set(layout.optional) - set(rows.columns)
-        rows = rows.withColumns({name: F.lit(None) for name in absent}).selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in layout.schema)
-        )
-        labels = {}
-        if layout.day_column:
-            labels["day"] = day_label(F.col(layout.day_column))
-        if "source" in layout.schema.names:
-            labels["load"] = F.col("source")
-        rows = rows.withColumns(labels)
-        if layout.sort_by:
-            rows = rows.orderBy(*labels, *layout.sort_by)
-        elif labels:
-            # Unlike repartition, this splits a busy day over many tasks and merges quiet days.
-            rows = rows.hint("rebalance", *labels)
-
-        folder = f"data/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{folder}"
-        rows.write.options(**layout.options).partitionBy(*labels).save(target, layout.format)
-        pattern = "/".join([folder, *(f"{label}=*" for label in labels)])
-        return [Part.at(found) for found in Folder(self.spark, self.path).glob(pattern)]
-
-    def _publish(self, parts: Collection[Part], notes: Mapping[str, Any]) -> None:
-        parts, notes = sorted(parts), {**self.notes, **notes}
+    def _publish(self, parts: Collection[Part], notes: dict[str, Any]) -> None:
+        parts = sorted(parts)
         entry = {
             "columns": self.layout.schema.simpleString(),
             "folders": [part.folder for part in parts],

@@ -19,6 +19,8 @@ log = logging.getLogger("gatehold")
 
 # The source of the rows that a stored table started from.
 SEED = "seed"
+# The note on a table that has its starting rows and must not be given others.
+SEEDED = {SEED: True}
 
 
 class Savable(Protocol):
@@ -44,7 +46,7 @@ class Warehouse:
         table = self.table(layout)
         if self._awaits_seed(table, tables):
             rows = read_table(self.spark, tables, layout.name)
-            table.write(rows.withColumn("source", F.lit(SEED)), notes={SEED: True})
+            table.write(rows.withColumn("source", F.lit(SEED)), notes=SEEDED)
         return table.create()
 
     def known_rows(

@@ -20,7 +20,7 @@ from tests.building import (
 _INT_MAX = 2**31 - 1
 # Clocks in the test session's zone skip this hour.
 _SKIPPED = dt.datetime(2024, 3, 10, 2)
-_CODES = ["", " x1", "x1", "Ü9", "\U0001f6eb", "Ｚ", 'a"b,c']
+_CODES = ["", " x1", "x1", "Ü9", "\U0001f6eb", "\uff3a", 'a"b,c']
 
 _FLIGHTS = [
     *(flight(10, 8, delay) for delay in (-5, 0, 59, 60, 60, 61, _INT_MAX, -_INT_MAX, None)),
@@ -89,7 +89,7 @@ _EXPORTS = [
         *(export_line(date=date) for date in ("02/30/2022", "", "11/2/21", "01/01/0000")),
         export_line(date="10/31/2021", time="junk"),
         *(export_line(time=time) for time in ("24:00", "7:59", "")),
-        *(export_line(delay=text) for text in ("3.0", "+3", " 3", "-0", "2147483648", "٣")),
+        *(export_line(delay=text) for text in ("3.0", "+3", " 3", "-0", "2147483648", "\u0663")),
         export_line(number="-2147483648"),
         export_line() + ",",
         export_line(date="10/31/2021")[:-4],
@@ -125,21 +125,23 @@ _WEATHER_EXPORTS = [
     *file_lines(17, "Datetime,temp", answer_line()),
     *file_lines(18, None, answer_line()),
 ]
+_INTEGERS = ("3", "3", "3.0", "3.00", "2.5", "", "x", "-0.0")
 _FIRST_LOADS = file_lines(
     21,
     "header",
-    *(f"X1,{n},BBB,07:59,{n},2022-02-01" for n in ("3", "3", "3.0", "3.00", "2.5", "", "x", "-0.0")),
+    *(f"X1,{n},BBB,07:59,{n},2022-02-01" for n in _INTEGERS),
     ",1,,00:00,1,2024-02-29",
     "X1,1,BBB,02:30,1,2024-03-10",
     "X1,1,BBB,24:00,1,2022-02-01",
     "X1,1,BBB,07:59,1,2022-2-1",
     "X1,1,BBB,07:59,1",
 )
+_FLIGHT_TEXTS = ("L0042", "TBA", "9" * 11)
 _STAGED = [
     staged_file(31, staged_line(10, 1, 5), staged_line(10, 1, 6), staged_line(14, 2, "3.0")),
-    staged_file(32, staged_line(10, 1), *(staged_line(10, n, 1) for n in ("L0042", "TBA", "9" * 11))),
+    staged_file(32, staged_line(10, 1), *(staged_line(10, n, 1) for n in _FLIGHT_TEXTS)),
     staged_file(33, staged_line(10, 1, "2.5"), "", "broken"),
-    staged_file(34, staged_line(20, 3, "junk"), staged_line(14, 3), feed="tomorrow", name="no date"),
+    staged_file(34, staged_line(20, 3, "junk"), staged_line(14, 3), feed="tomorrow", name="plain"),
     staged_file(35, staged_line(21, 3), feed="tomorrow"),
     staged_file(36, staged_line(10, 3), feed="tomorrow"),
     staged_file(37, staged_line(), feed="Yesterday"),
@@ -164,7 +166,7 @@ _ANSWERS = [
 ]
 _DETAILS = {
     "X11": {"due": "11:50 PM", "left": "12:20 AM"},
-    "X12": {"due": "at 11:50 pm", "left": "12:20 AM (2025-01-11)"},
+    "X12": {"due": "at\u200311:50\u00a0pm", "left": "12:20 AM (2025-01-11)"},
     "X13": {"due": "12:05 AM", "left": "12:05 PM"},
     "X14": {"date": "2024-03-10", "due": "1:30 AM", "left": "3:30 AM"},
     "X15": {"status": "Cancelled", "left": None},

@@ -40,8 +40,8 @@ def flight(on: int = 10, hour: int = 8, delay: int | None = None, **changes) ->
 
 def observation(on: int = 10, hour: int = 8, **changes) -> dict:
     row = {"origin": "AAA", "datetime": at(on, hour), "conditions": "Clear", **changes}
-    numbers = {k: Decimal(str(v)) for k, v in row.items() if k in NUMERIC_READINGS and v is not None}
-    return row | numbers
+    filled = [name for name in NUMERIC_READINGS if row.get(name) is not None]
+    return row | {name: Decimal(str(row[name])) for name in filled}
 
 
 def score(model: str, run: int, prediction=None, probability=None, **changes) -> dict:
@@ -77,7 +77,9 @@ def staged_line(on: int = 10, number: str | int = 1, delay: str | int = "", time
     return f"0,{day(on)},{number},X1,{time},{delay},BBB"
 
 
-def answer(payload_id: int, *lines: str, feed="yesterday", on=10, header="datetime,temp", **changes):
+def answer(
+    payload_id: int, *lines: str, feed="yesterday", on=10, header="datetime,temp", **changes
+) -> dict:
     return {
         "payload_id": payload_id,
         "origin": "AAA",

@@ -54,7 +54,7 @@ def test_forecast_errors_of_often_repeated_hours(spark, landing):
     chance = random.Random(3)
 
     def deliveries():
-        directions = [0, 180, 360, 90, 270, None, *(chance.randint(-7200, 7200) / 10 for _ in "abc")]
+        directions = [0, 90, 180, 270, 360, None, -400.5, -90, 725.1]
         return [
             observation(
                 origin=f"A{chance.randrange(60)}",

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatehold.functions import delays, numbers, times
-from gatehold.functions.delimited import csv_fields, field_value, text_lines
+from gatehold.functions.delimited import csv_fields, csv_record, field_value, text_lines
 from tests.comparing import applied
 
 
@@ -116,6 +117,15 @@ def test_fields_of_a_standard_writer_come_back(spark, records):
     assert applied(spark, _values, written.getvalue().splitlines()) == expected
 
 
+def test_declared_and_free_layouts_agree_on_random_junk(spark):
+    chance = random.Random(4)
+    lines = ["".join(chance.choices('a ,,,"""\\\r\t#\x00\ufeff', k=7)) for _ in range(20_000)]
+    records = applied(spark, lambda line: csv_record(line, ["a", "b", "c"]), lines)
+    fitting = [tuple(v) if v and len(v) == 3 else None for v in applied(spark, _values, lines)]
+    assert any(fitting)
+    assert [line for line, one, other in zip(lines, records, fitting) if one != other] == []
+
+
 def test_a_very_long_line_is_read_whole(spark):
     line = ",".join(['"' + 'x""' * 20_000 + '"'] + ["y"] * 20_000)
     assert applied(spark, _values, [line]) == [['x"' * 20_000] + ["y"] * 20_000]

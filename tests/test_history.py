@@ -4,9 +4,9 @@ import csv
 import datetime as dt
 from pathlib import Path
 
-from gatehold.plans import history
+from gatehold.plans import history, loads
 from gatehold.sources import layouts
-from tests.building import answer_line, export_line, file_lines, flight, observation
+from tests.building import answer, answer_line, export_line, file_lines, flight, observation
 from tests.comparing import assert_same_rows
 
 FIRST_LOAD = "X1,5,BBB,07:59,3.0,2022-02-01"
@@ -61,6 +61,13 @@ def test_backfills_leave_no_earlier_row(spark, landing, store):
     assert_same_rows(unsigned.select("temp"), [(0,)])
 
 
+def test_daily_loads_are_redone_after_a_backfill(spark, landing, warehouse):
+    tables = landing.add(weather_payloads=[answer(1, answer_line())])
+    loads.load_observed_weather(spark, tables, warehouse)
+    assert history.backfill_weather(spark, tables, warehouse).isEmpty()
+    assert loads.load_observed_weather(spark, tables, warehouse).count() == 1
+
+
 def test_first_load_survives_a_stop_and_happens_once(spark, landing, store, stopping):
     tables = landing.add(initial_departures=file_lines(1, "header", *[FIRST_LOAD] * 12))
     with stopping("warehouse/departures", after_successes=1):

@@ -76,6 +76,7 @@ def test_boosting_beats_the_mean_and_scores_the_schedule(spark, medium_tables, s
     assert store.table(regressions.BOOSTED_PREDICTIONS).read().count() == len(schedule)
     report = store.last_report("boosted_delay_forecast")
     assert report["short_whole_mae"] < report["mae"] < report["rmse"]
+    assert report["importances"]["windspeed"] > report["importances"]["winddir"]
 
 
 def test_validation_delays_do_not_reach_the_fit(spark, small_tables):
@@ -217,7 +218,8 @@ def test_streamed_scores_equal_batch_scores_without_refitting(
     landing.add(departures_to_test=AWKWARD_ROWS["departures_to_test"])
     streamed = stream_score_schedule(spark, tables, store.root)
     model = TreeModel.load(spark, store.saved_model("stream_score_schedule")["path"])
-    assert_same_rows(streamed, model.forecast(*read_outlook(spark, tables)).select(streamed.columns))
+    at_once = model.forecast(*read_outlook(spark, tables))
+    assert_same_rows(streamed, at_once.select(streamed.columns))
 
 
 def test_the_refresh_can_use_trees(spark, small_tables):

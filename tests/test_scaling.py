@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehold.catalog import JOBS
-from gatehold.operators import codebook
+from gatehold.operators import shaping
 from gatehold.operators.joins import match_actuals, weighted_history, with_weather
 from gatehold.operators.ranking import with_position
 from gatehold.operators.revisions import newest
@@ -52,12 +52,13 @@ def plan_of(rows, capsys) -> str:
     [
         with_weather,
         weighted_history,
-        lambda flights, _: match_actuals(flights, flights.where("delay > 500"), "date", "left_anti"),
-        lambda flights, _: newest(flights, ["origin", "date"], "datetime_round"),
+        lambda rows, _: match_actuals(rows, rows.where("delay > 500"), "date", "left_anti"),
+        lambda rows, _: newest(rows, ["origin", "date"], "datetime_round"),
     ],
     ids=["weather", "weights", "purge", "newest"],
 )
-def test_a_hot_key_is_split(hot_history, capsys, join):
+def test_a_hot_key_is_split(hot_history, monkeypatch, capsys, join):
+    monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
     joined = join(*hot_history)
     joined.toArrow()
     assert "skew=true" in plan_of(joined, capsys)
@@ -83,7 +84,7 @@ def test_the_balanced_sample_can_end_amid_equal_rows(cluster, landing):
 
 
 def test_a_large_code_book_is_not_broadcast(cluster, small_tables, monkeypatch, capsys):
-    monkeypatch.setattr(codebook, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
     matrix = JOBS["training_matrix"](cluster, small_tables)
     assert_matches_sql(matrix, "training_matrix", small_tables)
     assert "Broadcast" not in plan_of(matrix, capsys)
@@ -92,6 +93,8 @@ def test_a_large_code_book_is_not_broadcast(cluster, small_tables, monkeypatch,
 def test_scans_skip_unused_columns_and_days(spark, small_tables, capsys):
     plan = plan_of(JOBS["validation_delay_quantile"](spark, small_tables), capsys)
     assert "EqualTo(date,2025-01-16)" in plan
+    assert "carrier_code" not in plan
+    plan = plan_of(JOBS["weather_join_audit"](spark, small_tables), capsys)
     assert "ReadSchema: struct<origin:string,datetime:timestamp_ntz>" in plan
     plan = plan_of(JOBS["forecast_accuracy"](spark, small_tables), capsys)
     assert "GreaterThanOrEqual(datetime," in plan

@@ -45,9 +45,15 @@ def test_a_day_can_be_emptied_by_rows_read_from_the_table_itself(store, table):
     table.write(table.read(held).where("number = 2"), replacing=held)
     assert_same_rows(store.table(LAYOUT).read(), ROWS[1:])
     assert table.days_changed_since(1) == {"2025-01-01", "2025-01-02"}
+    assert table.unused_folders() == [f"{table.path}/{part.folder}" for part in held]
     assert_same_rows(before, ROWS)
 
 
+def test_a_table_cannot_be_opened_with_other_columns(store, table):
+    with pytest.raises(ValueError, match="other columns"):
+        store.table(Layout(LAYOUT.name, schema(number=TEXT)))
+
+
 def test_a_failed_write_changes_nothing(store, table):
     failing = table.read().where(F.assert_true(F.col("number") < 4).isNull())
     with pytest.raises(Exception, match="is not true"):
@@ -69,7 +75,7 @@ def test_an_overtaken_writer_fails(store, table):
 
 def test_csv_keeps_any_text(spark, store):
     chance = random.Random(2)
-    texts = ["".join(chance.choices(' a,"\\\r\n\t#é\x00﻿', k=5)) for _ in range(2000)]
+    texts = ["".join(chance.choices(' a,"\\\r\n\t#é\x00\ufeff', k=5)) for _ in range(2000)]
     rows = [*zip(texts, reversed(texts)), (None, None), ("x" * 100_000, None)]
     layout = Layout("texts", schema(one=TEXT, other=TEXT), format="csv")
     assert_same_rows(store.table(layout).overwrite(local_rows(spark, layout.schema, rows)), rows)
