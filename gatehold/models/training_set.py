@@ -1,68 +1,61 @@
 """The encoded history from which all learned models start."""
 
-import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gatehold.functions.delays import LONG_DELAY
 from gatehold.operators.codebook import CodeBook
 from gatehold.operators.features import readable_features, with_feature_array, with_labels
-from gatehold.operators.joins import dated, labelled, latest_labelled_date
+from gatehold.operators.holdout import Holdout
 from gatehold.operators.sampling import undersample
-from gatehold.runtime import cached, spread
+from gatehold.runtime import spread
 from gatehold.schemas import FLIGHT
 
 _MATRIX_COLUMNS = ("role", *FLIGHT.names, "delay", "log_label", "is_long", "features")
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Labelled, dated flights, both ``readable`` and as a ``matrix``; the newest day is held out.
+    """Labelled, dated flights with their features; the newest day is held out for validation.
 
-    Both are lazy, and the split by day reaches the scan.
+    Creating the set fits the code book and finds that day. All its DataFrames are lazy.
     """
 
-    codebook: CodeBook
-    readable: DataFrame
-    matrix: DataFrame
-    validation_day: dt.date | None
-
-    @classmethod
-    def of(
-        cls, departures: DataFrame, weather: DataFrame, long_delay: int = LONG_DELAY
-    ) -> "TrainingSet":
-        codebook = CodeBook.fit(departures, weather)
-        day = latest_labelled_date(departures)
-        flights = dated(labelled(spread(departures, "date", "flight")))
-        readable = with_labels(readable_features(flights, weather), day, long_delay)
-        return cls(codebook, readable, _encoded(readable, codebook), day)
-
-    @property
+    def __init__(self, departures: DataFrame, weather: DataFrame, long_delay: int = LONG_DELAY):
+        self.codebook = CodeBook.fit(departures, weather)
+        self._holdout = Holdout(departures, weather)
+        self._long_delay = long_delay
+        self.validation_day = self._holdout.day
+
+    @cached_property
+    def readable_train(self) -> DataFrame:
+        flights, weather = self._holdout.train
+        return self._readable(spread(flights), weather)
+
+    @cached_property
+    def readable_validation(self) -> DataFrame:
+        return self._readable(*self._holdout.validation)
+
+    @cached_property
     def train(self) -> DataFrame:
-        return self.matrix.where(self.is_train)
+        return self._encoded(self.readable_train)
 
-    @property
+    @cached_property
     def validation(self) -> DataFrame:
-        return self.matrix.where(F.col("date") == F.lit(self.validation_day))
+        return self._encoded(self.readable_validation)
 
-    @property
-    def is_train(self) -> Column:
-        return F.col("date") < F.lit(self.validation_day)
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """The rows of both roles, from a single pass."""
+        return self._encoded(self._readable(spread(self._holdout.flights), self._holdout.weather))
 
     def balanced_sample(self) -> DataFrame:
-        """The matrix rows of all long training delays and as many of the earliest others."""
-        return _encoded(undersample(self.readable.where(self.is_train)), self.codebook)
-
-    @contextmanager
-    def cached(self, *columns: str) -> Iterator["TrainingSet"]:
-        """The same set with its matrix cached, or only the date and these ``columns`` of it."""
-        with cached(self.matrix.select("date", *columns) if columns else self.matrix) as matrix:
-            yield replace(self, matrix=matrix)
+        """The rows of all long training delays and of as many of the earliest others."""
+        return self._encoded(undersample(self._readable(*self._holdout.train)))
 
+    def _readable(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
+        rows = readable_features(flights, weather)
+        return with_labels(rows, self.validation_day, self._long_delay)
 
-def _encoded(readable: DataFrame, codebook: CodeBook) -> DataFrame:
-    return with_feature_array(readable, codebook).select(*_MATRIX_COLUMNS)
+    def _encoded(self, readable: DataFrame) -> DataFrame:
+        return with_feature_array(readable, self.codebook).select(*_MATRIX_COLUMNS)

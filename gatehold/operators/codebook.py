@@ -63,8 +63,9 @@ def seen_values(departures: DataFrame, weather: DataFrame) -> DataFrame:
     """Each distinct ``feature`` and ``value`` of the labelled flights and the weather they meet."""
     flights = labelled(departures)
     hours = flights.select("origin", "datetime_round").distinct()
-    met = with_weather(hours, weather.select("origin", "datetime", *_WEATHER_TEXT).distinct())
-    met = met.fillna({"preciptype": NO_PRECIPITATION})
+    # Both sides have about a row per hour, so broadcasting one would only add work.
+    texts = weather.select("origin", "datetime", *_WEATHER_TEXT).distinct().hint("merge")
+    met = with_weather(hours, texts).fillna({"preciptype": NO_PRECIPITATION})
     return text_values(flights, _FLIGHT_TEXT).union(text_values(met, _WEATHER_TEXT)).distinct()
 
 

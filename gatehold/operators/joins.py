@@ -4,8 +4,6 @@ Weather grows with the number of airports, so no side is forced into a broadcast
 measured size, and splits a hot hour when it has to shuffle.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull())
 
 
-def latest_labelled_date(departures: DataFrame) -> dt.date | None:
-    """The newest date with a known delay. As a literal, it lets scans skip the other days."""
-    return labelled(departures).agg(F.max("date")).first()[0]
-
-
 def with_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Each flight with every weather row of its hour, or once with nulls if there is none."""
     hours = weather.withColumnRenamed("origin", "_origin")

@@ -42,10 +42,13 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
         "body",
         first_line.alias("header"),
     )
-    has_no_time = F.col("positions")[RAW_WEATHER_COLUMNS.index("datetime")] < 0
-    lines = body_lines(judge(_read_header(answers), no_datetime_column=has_no_time))
+    judged = judge(
+        _read_header(answers),
+        no_datetime_column=F.col("positions")[RAW_WEATHER_COLUMNS.index("datetime")] < 0,
+        no_hours=~F.col("body").rlike(r"\n(?!\r?\n|\z)"),
+    )
     is_first = F.col("line_no") == 0
-    lines = lines.where(
+    lines = body_lines(judged).where(
         F.when(F.col(REASON).isNull(), ~is_first & (F.col("line") != "")).otherwise(is_first)
     )
     return _align(lines)

@@ -24,7 +24,7 @@ def mean_baseline_forecast(
 ) -> DataFrame:
     """Learn the mean delay, add the last day to it, and predict it for every scheduled flight."""
     store = Warehouse(spark, warehouse)
-    model = baseline.train_then_add_last_day(weighted_history(*read_history(spark, tables))).final
+    _, model = baseline.train_then_add_last_day(weighted_history(*read_history(spark, tables)))
     store.save_model("mean", model)
     forecast = model.forecast(*read_outlook(spark, tables)).select(*MEAN_PREDICTIONS.schema.names)
     store.table(MEAN_PREDICTIONS).overwrite(forecast)

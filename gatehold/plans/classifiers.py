@@ -7,6 +7,7 @@ from gatehold.functions.delays import LONG_DELAY
 from gatehold.models.logistic import THRESHOLDS, Classifier
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators import metrics
+from gatehold.operators.features import TRAIN
 from gatehold.plans.steps import figures, read_history
 from gatehold.runtime import cached, local_rows
 from gatehold.schemas import BOOLEAN, DOUBLE, FLIGHT, INT, TEXT, schema
@@ -38,11 +39,11 @@ def weighted_logistic(
 ) -> DataFrame:
     """Classify long delays with a logistic model that weights the rare class heavily."""
     store = Warehouse(spark, warehouse)
-    with TrainingSet.of(*read_history(spark, tables)).cached() as data:
-        classifier = Classifier.fit(data.train, long_weight, short_weight)
+    with cached(TrainingSet(*read_history(spark, tables)).matrix) as matrix:
+        classifier = Classifier.fit(matrix.where(F.col("role") == TRAIN), long_weight, short_weight)
         if classifier is None:
             return local_rows(spark, _FLAGS)
-        scores = store.table(WEIGHTED_SCORES).overwrite(classifier.predict(data.matrix, threshold))
+        scores = store.table(WEIGHTED_SCORES).overwrite(classifier.predict(matrix, threshold))
     store.report("weighted_logistic", **_shares_by_role(scores))
     return scores
 
@@ -56,7 +57,7 @@ def balanced_logistic(
 ) -> DataFrame:
     """Classify long delays with a logistic model fitted on as many short delays as long ones."""
     store = Warehouse(spark, warehouse)
-    data = TrainingSet.of(*read_history(spark, tables))
+    data = TrainingSet(*read_history(spark, tables))
     with cached(data.balanced_sample().withColumn("role", F.lit(SAMPLE))) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
@@ -77,7 +78,7 @@ def long_delay_two_stage(
 ) -> DataFrame:
     """Predict the mean long delay where the balanced classifier flags a flight, and else zero."""
     store = Warehouse(spark, warehouse)
-    data = TrainingSet.of(*read_history(spark, tables), bound)
+    data = TrainingSet(*read_history(spark, tables), bound)
     with cached(data.balanced_sample()) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
@@ -92,7 +93,7 @@ def long_delay_two_stage(
     store.report(
         "long_delay_two_stage",
         long_flights=classifier.long_rows,
-        long_share=classifier.long_rows / data.readable.where(data.is_train).count(),
+        long_share=classifier.long_rows / data.readable_train.count(),
         sample_accuracy=on_sample["accuracy"],
         validation_specificity=figures(metrics.confusion(scores))["specificity"],
         validation_mae=figures(metrics.errors(scores))["mae"],

@@ -1,17 +1,13 @@
 """How delays are distributed, to choose labels, bounds and features."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.functions.delays import LONG_DELAY, clipped, is_long, log_delay
 from gatehold.operators import distributions
 from gatehold.operators.features import readable_features
-from gatehold.operators.joins import (
-    labelled,
-    latest_labelled_date,
-    weighted_history,
-    with_weather,
-)
+from gatehold.operators.holdout import Holdout
+from gatehold.operators.joins import labelled, weighted_history, with_weather
 from gatehold.operators.sampling import undersample
 from gatehold.operators.shaping import per_airport_and_overall
 from gatehold.plans.steps import read_history
@@ -32,10 +28,9 @@ _EXPLAINING_FEATURES = (
 
 def class_balance(spark: SparkSession, tables: Tables, *, bound: int = LONG_DELAY) -> DataFrame:
     """Count the long delays of the training days and their share, per airport and overall."""
-    history, last_day = _history_and_last_day(spark, tables)
     long_weight = F.when(is_long(F.col("delay"), bound), F.col("weight"))
     counts = per_airport_and_overall(
-        history.where(F.col("date") < last_day),
+        weighted_history(*_holdout(spark, tables).train),
         flights=F.sum("weight"),
         long_flights=F.sum(long_weight),
     ).fillna(0)
@@ -46,11 +41,8 @@ def undersample_majority(
     spark: SparkSession, tables: Tables, *, bound: int = LONG_DELAY
 ) -> DataFrame:
     """Balance the training days: all long delays and as many of the earliest other flights."""
-    departures, weather = read_history(spark, tables)
-    last_day = latest_labelled_date(departures)
-    training = labelled(departures).where(F.col("date") < F.lit(last_day))
     delay = clipped(F.col("delay"))
-    flights = with_weather(training, weather).select(
+    flights = with_weather(*_holdout(spark, tables).train).select(
         *FLIGHT.names, delay.alias("delay"), is_long(F.col("delay"), bound).alias("is_long")
     )
     return undersample(flights)
@@ -58,10 +50,9 @@ def undersample_majority(
 
 def validation_delay_quantile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the exact 0.95 quantile of the validation day's delays, per airport and overall."""
-    history, last_day = _history_and_last_day(spark, tables)
     # The aggregate's state is a count for each distinct delay, not a list of flights.
     return per_airport_and_overall(
-        history.where(F.col("date") == last_day),
+        weighted_history(*_holdout(spark, tables).validation),
         flights=F.coalesce(F.sum("weight"), F.lit(0)),
         delay_p95=F.percentile("delay", 0.95, F.col("weight")),
     )
@@ -82,8 +73,7 @@ def approx_delay_quantiles(
 
 def log_delay_histogram(spark: SparkSession, tables: Tables, *, bins: int = 10) -> DataFrame:
     """Show the distribution of the regression label over the training days."""
-    history, last_day = _history_and_last_day(spark, tables)
-    training = history.where(F.col("date") < last_day)
+    training = weighted_history(*_holdout(spark, tables).train)
     counts = training.groupBy("delay").agg(F.sum("weight").alias("weight"))
     return distributions.histogram(counts.withColumn("value", log_delay(F.col("delay"))), bins)
 
@@ -95,7 +85,5 @@ def delay_by_feature(spark: SparkSession, tables: Tables) -> DataFrame:
     return distributions.delay_by_value(flights, _EXPLAINING_FEATURES)
 
 
-def _history_and_last_day(spark: SparkSession, tables: Tables) -> tuple[DataFrame, Column]:
-    departures, weather = read_history(spark, tables)
-    last_day = latest_labelled_date(departures)
-    return weighted_history(departures, weather), F.lit(last_day)
+def _holdout(spark: SparkSession, tables: Tables) -> Holdout:
+    return Holdout(*read_history(spark, tables))

@@ -41,7 +41,7 @@ def category_codes(spark: SparkSession, tables: Tables, warehouse: str | None =
 
 def training_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Build the 22 numeric features and both labels, with the newest day held out."""
-    return TrainingSet.of(*read_history(spark, tables)).matrix
+    return TrainingSet(*read_history(spark, tables)).matrix
 
 
 def scoring_matrix(spark: SparkSession, tables: Tables) -> DataFrame:

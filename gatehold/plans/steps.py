@@ -66,7 +66,8 @@ def purge(planned: Table, store: Warehouse, actuals: Layout, tables: Tables) ->
     """
     moment = planned.layout.day_column
     known = store.known_rows(actuals, tables, planned.days()).select("origin", moment)
-    overtaken = distinct_days(match_actuals(planned.read(), known, moment, "left_semi"), moment)
+    moments = planned.read().select("origin", moment).distinct()
+    overtaken = distinct_days(match_actuals(moments, known, moment, "left_semi"), moment)
     if overtaken:
         held = planned.parts(days=overtaken)
         planned.write(match_actuals(planned.read(held), known, moment, "left_anti"), replacing=held)

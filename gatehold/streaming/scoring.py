@@ -30,7 +30,7 @@ def stream_score_schedule(
     """
     job, store = "stream_score_schedule", Warehouse(spark, warehouse)
     if store.saved_model(job) is None:
-        data = TrainingSet.of(*read_history(spark, tables))
+        data = TrainingSet(*read_history(spark, tables))
         fitted = TreeModel.fit(data.train, data.codebook, settings)
         if fitted is None:
             return local_rows(spark, _PREDICTIONS)

@@ -163,6 +163,7 @@ _ANSWERS = [
         for offset, header in enumerate(("", "name,temp", "datetime,datetime", 'datetime,"temp'))
     ),
     answer(60, body=None),
+    answer(61, "", "", on=15),
 ]
 _DETAILS = {
     "X11": {"due": "11:50 PM", "left": "12:20 AM"},

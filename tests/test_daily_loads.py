@@ -57,6 +57,23 @@ def test_a_load_resumes_from_its_staged_files(spark, landing, store, stopping):
     assert store.table(loads.staged_weather("yesterday")).version == 1
 
 
+def test_every_unusable_answer_and_line_is_quarantined_with_its_reason(spark, landing, store):
+    unusable = {
+        "no_header": answer(0, body=None),
+        "malformed_header": answer(1, answer_line(), header='"datetime,temp'),
+        "repeated_column": answer(2, answer_line(), header="datetime,datetime"),
+        "no_datetime_column": answer(3, body="Try again later."),
+        "no_hours": answer(4, ""),
+        "malformed": answer(5, answer_line() + ","),
+        "datetime": answer(6, "soon,1"),
+        "reading": answer(7, answer_line(temp="1.0.13")),
+    }
+    tables = landing.add(weather_payloads=list(unusable.values()))
+    assert loads.load_observed_weather(spark, tables, store.root).isEmpty()
+    found = store.quarantine("load_observed_weather").read().select("landing_id", "reject_reason")
+    assert_same_rows(found, list(enumerate(unusable)))
+
+
 def test_a_roll_stopped_before_its_purge_is_completed(spark, landing, store, stopping):
     tables = landing.add(
         weather=[observation(9, 1), observation(10, 1)],

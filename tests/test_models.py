@@ -81,15 +81,15 @@ def test_boosting_beats_the_mean_and_scores_the_schedule(spark, medium_tables, s
 
 def test_validation_delays_do_not_reach_the_fit(spark, small_tables):
     departures, weather = read_history(spark, small_tables)
-    data = TrainingSet.of(departures, weather)
-    changed = F.when(data.is_train, F.col("delay")).otherwise(F.col("delay") + 500)
-    other = TrainingSet.of(departures.withColumn("delay", changed), weather)
+    data = TrainingSet(departures, weather)
+    changed = F.col("delay") + F.when(F.col("date") == data.validation_day, 500).otherwise(0)
+    other = TrainingSet(departures.withColumn("delay", changed), weather)
     assert_same_rows(other.train, data.train)
     assert_same_rows(other.balanced_sample(), data.balanced_sample())
 
 
 def test_a_saved_model_predicts_as_before(spark, small_tables, store):
-    data = TrainingSet.of(*read_history(spark, small_tables))
+    data = TrainingSet(*read_history(spark, small_tables))
     model = TreeModel.fit(data.train, data.codebook, QUICK)
     store.save_model("quick", model)
     loaded = TreeModel.load(spark, store.saved_model("quick")["path"])
@@ -151,7 +151,7 @@ def test_airport_models_equal_separate_ridge_fits(spark, medium_tables, store, t
         slopes = np.linalg.solve(z.T @ z + 100 * np.eye(len(FEATURES)), z.T @ label)
         expected = label.mean() + (np.stack(held_out.features) - centre) / scale @ slopes
         rows = found[found.origin == origin]
-        assert np.allclose(np.sort(rows.log_prediction), np.sort(expected))
+        assert np.allclose(np.sort(rows.log_prediction), np.sort(expected).clip(0, np.log1p(1440)))
         assert set(rows.train_rows) == {len(own)}
     assert store.table(regressions.AIRPORT_ERRORS).read().count() == found.origin.nunique()
 
