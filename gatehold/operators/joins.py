@@ -31,6 +31,11 @@ def rows_per_hour(weather: DataFrame) -> DataFrame:
     return weather.groupBy("origin", "datetime").agg(F.count("*").alias("matches"))
 
 
+def repeated_hours(weather: DataFrame) -> DataFrame:
+    """The ``rows_per_hour`` above one, ready to be joined."""
+    return measured_lookup(rows_per_hour(weather).where(F.col("matches") > 1))
+
+
 def weighted_history(departures: DataFrame, weather: DataFrame) -> DataFrame:
     """Labelled, dated departures with a clipped delay and a ``weight``.
 
@@ -38,8 +43,7 @@ def weighted_history(departures: DataFrame, weather: DataFrame) -> DataFrame:
     need no reading can so agree with the training rows without multiplying any, and only the
     few repeated hours take part in the join.
     """
-    repeated = measured_lookup(rows_per_hour(weather).where(F.col("matches") > 1))
-    flights = with_weather(dated(labelled(departures)), repeated)
+    flights = with_weather(dated(labelled(departures)), repeated_hours(weather))
     return flights.withColumns(
         {"delay": clipped(F.col("delay")), "weight": F.coalesce("matches", F.lit(1))}
     ).drop("datetime", "matches")

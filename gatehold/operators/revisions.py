@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.operators.joins import repeated_hours
 from gatehold.operators.shaping import as_lookup, with_summary
 from gatehold.schemas import READINGS
 
@@ -58,6 +59,13 @@ def match_flights(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in FLIGHT_KEY], how)
 
 
+def split_by_soundness(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone in their hour, and the few that are repeated or have no hour."""
+    marked = weather.join(repeated_hours(weather), list(HOUR_KEY), "left")
+    is_sound = F.isnull("matches") & F.isnotnull("datetime")
+    return marked.where(is_sound).drop("matches"), marked.where(~is_sound).drop("matches")
+
+
 def hour_versions(weather: DataFrame) -> DataFrame:
     """The distinct ``readings`` of each airport and hour, with their number of ``copies``."""
     distinct = weather.groupBy(*HOUR_KEY, *READINGS).agg(F.count("*").alias("copies"))

@@ -1,13 +1,13 @@
-"""What the landed pages and weather answers contain, step by step. No table is loaded."""
+"""What the landed pages and weather answers contain, step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatehold.operators import audits, pages, weather_files
 from gatehold.operators.rejects import REASON, accepted
-from gatehold.plans.steps import from_source, read_raw, set_aside
+from gatehold.plans.steps import from_source, read_raw, screened
 from gatehold.schemas import OBSERVATION
 from gatehold.sources.inputs import Tables
+from gatehold.sources.table import Layout
 from gatehold.sources.warehouse import Warehouse
 
 
@@ -61,8 +61,8 @@ def weather_coercion_audit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _accepted_hours(judged: DataFrame, store: Warehouse, job: str) -> DataFrame:
-    set_aside(from_source(judged, "answers"), store.quarantine(job))
-    payload_id = F.col("landing_id").alias("payload_id")
-    return accepted(judged).select(
-        payload_id, "line_no", "origin", "feed", "request_date", *OBSERVATION.names
-    )
+    """Store the accepted rows in a table named for the job, and quarantine the others."""
+    names = ("line_no", "origin", "feed", "request_date", *OBSERVATION.names)
+    with screened(from_source(judged, "answers"), store.quarantine(job)) as rows:
+        hours = rows.selectExpr("landing_id AS payload_id", *names)
+        return store.table(Layout(job, hours.schema)).overwrite(hours)

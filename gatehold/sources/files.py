@@ -13,11 +13,14 @@ A file's landing id follows from its modification time, so the later of two atte
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from gatehold.runtime import checkpointed
-from gatehold.schemas import FILE_LINES, TEXT, schema
+from gatehold.schemas import FILE_LINES, LONG, TEXT, schema
 
+_BINARY_FILE = schema(
+    path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
+)
 _FROM_FOLDERS = ("origin", "feed", "fetch_date", "request_date")
 # The low bits of a landing id tell apart the files of one millisecond.
 _PATH_BITS = 21
@@ -52,7 +55,8 @@ def read_documents(
 ) -> DataFrame:
     """Daily files, answers or pages as a table whose first column is the id and last the text."""
     labels = StructType([field for field in table if field.name in _FROM_FOLDERS])
-    files = reader.schema(schema(schema(value=TEXT), labels)).text(folder, wholetext=True)
+    # Unlike the text source, this one opens a file only if its content is asked for.
+    files = reader.load(folder, "binaryFile", schema(_BINARY_FILE, labels))
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     name = _percent_decoded(F.col("_metadata.file_name"))
     landed_at = F.col("_metadata.file_modification_time")
@@ -62,7 +66,7 @@ def read_documents(
         "file_name": name,
         "url": _percent_decoded(name),
         "landed_at": F.to_utc_timestamp(landed_at, F.current_timezone()).cast("timestamp_ntz"),
-        table.names[-1]: F.col("value"),
+        table.names[-1]: F.make_valid_utf8(F.col("content").cast("string")),
     }
     return files.withColumns(derived).select(*table.names)
 

@@ -4,7 +4,7 @@ Overwriting a folder in place deletes the old rows before the new ones are safe,
 partition overwrite cannot empty a partition. So Spark writes every change to a new folder, and a
 small JSON file then lists the folders that make up the table::
 
-    departures/data/<write>/day=2025-01-16/load=pages-2025-01-17/part-*.parquet
+    departures/data/write=<id>/date=2025-01-16/source=pages-2025-01-17/part-*.parquet
     departures/versions/0000000002.json
 
 Until that file appears, readers see the table as it was. Published files are never changed or
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehold.functions.delimited import CSV_DIALECT
-from gatehold.functions.times import day_label
+from gatehold.functions.times import UNDATED, day_label
 from gatehold.runtime import local_rows
 from gatehold.sources.folder import Folder, Journal
 
@@ -31,6 +31,8 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "mode": "FAILFAST",
 }
+# How Spark names the folder of a null value.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 class RowCountError(RuntimeError):
@@ -60,9 +62,16 @@ class Layout:
 
     @property
     def labels(self) -> list[str]:
-        """The levels of folders that rows are filed in."""
-        levels = {"day": self.day_column, "load": "source" in self.schema.names}
-        return [label for label, is_used in levels.items() if is_used]
+        """The partition columns.
+
+        A Parquet table's ``date`` is one itself, so that filters on it skip folders. Otherwise a
+        ``day`` is derived, which keeps times of day in Parquet files and dates in CSV files.
+        """
+        labels = ["source"] if "source" in self.schema.names else []
+        if self.day_column:
+            is_own_label = self.day_column == "date" and self.format == "parquet"
+            labels.insert(0, "date" if is_own_label else "day")
+        return labels
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the declared columns and the ``labels``, distributed for writing."""
@@ -70,10 +79,8 @@ class Layout:
         values = {name: "NULL" if name in absent else f"`{name}`" for name in self.schema.names}
         kinds = {field.name: field.dataType.simpleString() for field in self.schema}
         typed = rows.selectExpr(*(f"CAST({values[n]} AS {kinds[n]}) AS `{n}`" for n in kinds))
-        if self.day_column:
+        if "day" in self.labels:
             typed = typed.withColumn("day", day_label(F.col(self.day_column)))
-        if "load" in self.labels:
-            typed = typed.withColumn("load", F.col("source"))
         if self.sort_by:
             return typed.orderBy(*self.labels, *self.sort_by)
         # Unlike repartition, this splits a busy day over many tasks and merges quiet days.
@@ -90,7 +97,8 @@ class Part(NamedTuple):
     @classmethod
     def at(cls, folder: str) -> "Part":
         labels = dict(name.split("=", 1) for name in folder.split("/") if "=" in name)
-        return cls(folder, labels.get("day"), labels.get("load"))
+        day = labels.get("date", labels.get("day"))
+        return cls(folder, UNDATED if day == _NULL_LABEL else day, labels.get("source"))
 
 
 class Table:
@@ -143,8 +151,8 @@ class Table:
 
         They are safe to remove once no job that opened the table earlier is still running.
         """
-        used = {part.folder for part in self._parts}
-        return [f"{self.path}/{found}" for found in self._folders("data/*") if found not in used]
+        unused = set(self._folders("data/write=*")) - {part.folder for part in self._parts}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows of the whole table or of some of its ``parts``."""
@@ -152,7 +160,9 @@ class Table:
         paths = [f"{self.path}/{part.folder}" for part in (self._parts if parts is None else parts)]
         if not paths:
             return local_rows(self.spark, layout.schema)
-        return self.spark.read.load(paths, layout.format, layout.schema, **layout.options)
+        reader = self.spark.read.options(basePath=f"{self.path}/data", **layout.options)
+        rows = reader.load(paths, layout.format, layout.schema)
+        return rows.selectExpr(*(f"`{name}`" for name in layout.schema.names))
 
     def write(
         self,
@@ -183,7 +193,7 @@ class Table:
         return self.read()
 
     def _write_files(self, rows: DataFrame, expected_rows: int | None) -> list[Part]:
-        layout, folder = self.layout, f"data/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"
+        layout, folder = self.layout, f"data/write={self.version + 1:06}-{uuid.uuid4().hex[:12]}"
         writer = layout.arrange(rows).write.options(**layout.options).partitionBy(*layout.labels)
         writer.save(f"{self.path}/{folder}", layout.format)
         added = [Part.at(found) for found in self._folders(folder)]

@@ -70,6 +70,14 @@ def test_a_hot_day_is_written_by_several_tasks(cluster, hot_history, warehouse):
     assert len(table.parts()) == 1 and len(table.read().inputFiles()) > 1
 
 
+def test_a_date_filter_skips_the_folders_of_a_warehouse(spark, small_tables, store, capsys):
+    for layout in (layouts.DEPARTURES, layouts.SCHEDULE):
+        store.seeded(layout, small_tables)
+    three_days = JOBS["relative_day_slice"](spark, store.root)
+    assert_matches_sql(three_days, "relative_day_slice", small_tables)
+    assert plan_of(three_days, capsys).count("PartitionFilters: [isnotnull(date") == 2
+
+
 def test_positions_run_on_across_ranges(cluster):
     shuffled = cluster.range(5000).selectExpr("id * 7 % 5000 AS number")
     ranked = with_position(shuffled, ["number"])
