@@ -7,7 +7,8 @@ Folder names carry what a file does not say about itself::
     weather_payloads/origin=QHUB/feed=today/fetch_date=2025-01-17/request_date=2025-01-17/1.csv
     flight_pages/origin=QHUB/fetch_date=2025-01-17/<the page's percent-encoded address>
 
-A file's landing id follows from its modification time, so the later of two attempts wins.
+A file's landing id follows from its modification time, so the later of two attempts wins. A
+stream reads each path only once; land its files one level deeper, as in ``attempt=2/``.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window

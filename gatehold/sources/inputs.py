@@ -66,7 +66,8 @@ def stream_table(
     """A Parquet table or a folder of loose daily files, as a stream of the files that land."""
     if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
         return tables[name]
-    reader = spark.readStream
+    # By default Spark ignores files stamped a week before the newest, as copied backfills are.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name in DAILY_FEEDS and (folder := _own_folder(spark, tables, name)):

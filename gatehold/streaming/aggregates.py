@@ -21,6 +21,10 @@ DAILY_ERRORS = Layout(
     "daily_errors", schema(model=TEXT, date=DATE, flights=LONG, mae=DOUBLE, rmse=DOUBLE)
 )
 
+# Rows are summed before the shuffle, so the state is a few numbers per airport or per model and
+# day. A state store for each of a large cluster's shuffle partitions would only add commits.
+_STATE_PARTITIONS = 8
+
 
 def stream_mean_state(
     spark: SparkSession,
@@ -69,5 +73,5 @@ def _maintain(
             table.overwrite(table.read().join(changed, keys, "left_anti").unionByName(changed))
 
     updates = aggregate.select(*layout.schema.names).writeStream.outputMode("update")
-    catch_up(updates.foreachBatch(apply), store, job)
+    catch_up(updates.foreachBatch(apply), store, job, _STATE_PARTITIONS)
     return table.read()
