@@ -8,7 +8,7 @@ from gatehold.functions.delays import LONG_DELAY
 from gatehold.operators.codebook import CodeBook
 from gatehold.operators.features import readable_features, with_feature_array, with_labels
 from gatehold.operators.holdout import Holdout
-from gatehold.operators.sampling import undersample
+from gatehold.operators.sampling import Sample, undersample
 from gatehold.runtime import spread
 from gatehold.schemas import FLIGHT
 
@@ -49,9 +49,10 @@ class TrainingSet:
         """The rows of both roles, from a single pass."""
         return self._encoded(self._readable(spread(self._holdout.flights), self._holdout.weather))
 
-    def balanced_sample(self) -> DataFrame:
+    def balanced_sample(self) -> Sample:
         """The rows of all long training delays and of as many of the earliest others."""
-        return self._encoded(undersample(self._readable(*self._holdout.train)))
+        rows, population = undersample(self._readable(*self._holdout.train))
+        return Sample(self._encoded(rows), population)
 
     def _readable(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
         rows = readable_features(flights, weather)

@@ -1,5 +1,7 @@
 """Balancing the rare long delays against the rest."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,35 @@ _ORDER_IN_DAY = (
 )
 
 
-def undersample(flights: DataFrame) -> DataFrame:
+class Sample(NamedTuple):
+    """The chosen ``rows``, and the number of rows that they were chosen from."""
+
+    rows: DataFrame
+    population: int
+
+
+def undersample(flights: DataFrame) -> Sample:
     """All k rows with ``is_long`` and the k earliest others, or all others if there are fewer.
 
     Counts per day show on which day the k-th other row falls. Earlier days are taken whole by a
-    filter, so only that one day is sorted. ``flights`` must be dated and is read three times.
+    filter, so only that one day is sorted. ``flights`` must be dated and is read twice.
     """
-    is_long, day = F.col("is_long"), F.unix_date("date")
-    counts = flights.groupBy(day.alias("day")).agg(F.count_if(is_long), F.count_if(~is_long))
-    days = sorted(counts.collect())
+    is_long, date = F.col("is_long"), F.col("date")
+    days = sorted(flights.groupBy(date).agg(F.count_if(is_long), F.count_if(~is_long)).collect())
     wanted = sum(long for _, long, _ in days)
-    for number, _, others in days:
+    population = wanted + sum(others for _, _, others in days)
+    for day, _, others in days:
         if others > wanted:
-            last_day = F.date_from_unix_date(F.lit(number))
-            whole = flights.where(is_long | (F.col("date") < last_day))
-            rest = flights.where(~is_long & (F.col("date") == last_day))
-            return whole.unionByName(_earliest(rest, wanted))
+            # The serial number lets a sorted range end amid equal rows, however many there are.
+            near = flights.where(is_long | (date <= day))
+            near = checkpointed(near.withColumn("_serial", F.monotonically_increasing_id()))
+            is_sure = is_long | (date < day)
+            chosen = near.where(is_sure).union(_earliest(near.where(~is_sure), wanted))
+            return Sample(chosen.drop("_serial"), population)
         wanted -= others
-    return flights
+    return Sample(flights, population)
 
 
-def _earliest(flights: DataFrame, count: int) -> DataFrame:
-    # The serial number lets a range end amid equal rows, however many of them there are.
-    numbered = checkpointed(flights.withColumn("_serial", F.monotonically_increasing_id()))
-    order = [F.col(name).asc_nulls_last() for name in (*_ORDER_IN_DAY, "_serial")]
-    ranked = with_position(numbered, order)
-    return ranked.where(F.col("position") < count).select(*flights.columns)
+def _earliest(one_day: DataFrame, count: int) -> DataFrame:
+    ranked = with_position(one_day, [F.asc_nulls_last(c) for c in (*_ORDER_IN_DAY, "_serial")])
+    return ranked.where(F.col("position") < count).drop("position")

@@ -58,7 +58,7 @@ def balanced_logistic(
     """Classify long delays with a logistic model fitted on as many short delays as long ones."""
     store = Warehouse(spark, warehouse)
     data = TrainingSet(*read_history(spark, tables))
-    with cached(data.balanced_sample().withColumn("role", F.lit(SAMPLE))) as sample:
+    with cached(data.balanced_sample().rows.withColumn("role", F.lit(SAMPLE))) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
             return local_rows(spark, _FLAGS)
@@ -79,7 +79,8 @@ def long_delay_two_stage(
     """Predict the mean long delay where the balanced classifier flags a flight, and else zero."""
     store = Warehouse(spark, warehouse)
     data = TrainingSet(*read_history(spark, tables), bound)
-    with cached(data.balanced_sample()) as sample:
+    chosen, train_rows = data.balanced_sample()
+    with cached(chosen) as sample:
         classifier = Classifier.fit(sample)
         if classifier is None:
             return local_rows(spark, TWO_STAGE_SCORES.schema)
@@ -93,7 +94,7 @@ def long_delay_two_stage(
     store.report(
         "long_delay_two_stage",
         long_flights=classifier.long_rows,
-        long_share=classifier.long_rows / data.readable_train.count(),
+        long_share=classifier.long_rows / train_rows,
         sample_accuracy=on_sample["accuracy"],
         validation_specificity=figures(metrics.confusion(scores))["specificity"],
         validation_mae=figures(metrics.errors(scores))["mae"],

@@ -45,7 +45,7 @@ def undersample_majority(
     flights = with_weather(*_holdout(spark, tables).train).select(
         *FLIGHT.names, delay.alias("delay"), is_long(F.col("delay"), bound).alias("is_long")
     )
-    return undersample(flights)
+    return undersample(flights).rows
 
 
 def validation_delay_quantile(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -85,7 +85,7 @@ def test_validation_delays_do_not_reach_the_fit(spark, small_tables):
     changed = F.col("delay") + F.when(F.col("date") == data.validation_day, 500).otherwise(0)
     other = TrainingSet(departures.withColumn("delay", changed), weather)
     assert_same_rows(other.train, data.train)
-    assert_same_rows(other.balanced_sample(), data.balanced_sample())
+    assert_same_rows(other.balanced_sample().rows, data.balanced_sample().rows)
 
 
 def test_a_saved_model_predicts_as_before(spark, small_tables, store):
