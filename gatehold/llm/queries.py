@@ -3,13 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehold.llm.frames import broadcast_if_small, stored
+from gatehold.llm.language import LanguageFusion, TextModel
+from gatehold.llm.mixing import Level, Mixture, word_count
+from gatehold.llm.near_duplicates import TensoredMinHash
+from gatehold.llm.neighbours import VectorIndex
 from gatehold.llm.packing import pack
 from gatehold.llm.personal_data import RECOGNIZERS, find_personal_data
+from gatehold.llm.quality import NaiveBayesSVM, QualityModel
+from gatehold.llm.repeated_lines import LineDedup
 from gatehold.llm.token_files import read_token_files, write_token_files
 from gatehold.llm.tokens import Vocabulary
 from gatehold.runtime import scratch_folder, spread
 
 END_ID = 1
+MIN_QUALITY = 0.7
+# The training recipe: which sources are curated, and the weights of domains and languages. Any
+# other source is web text, and the sources of one domain and language weigh the same.
+CURATED_SOURCES = {
+    "books": ("src1", "src2", "src3", "src4"),
+    "news": ("src5", "src6", "src7"),
+    "science": ("src8",),
+}
+MIXTURE_LEVELS = (
+    Level("domain", {"web": 0.5, "books": 0.2, "news": 0.15, "science": 0.15}),
+    Level("lang", {"en": 0.55}, default=0.15),
+    Level("source"),
+)
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -17,6 +37,22 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose five-word shingles agree to 85%, and keep the first of each."""
+    return TensoredMinHash(threshold=0.85).groups(read_corpus_table(spark, tables, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document without the runs of lines that stand earlier in the corpus."""
+    return LineDedup().apply(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell the language of every web page, with a text model learned from the documents."""
+    model = TextModel.fit(read_corpus_table(spark, tables, "documents"))
+    return LanguageFusion().identify(read_corpus_table(spark, tables, "pages"), model)
+
+
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """List the personal data in every document, as ``kind:start:end`` joined by commas.
 
@@ -40,6 +76,20 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for quality. The labels of a quarter of the ids are held out."""
+    model = fit_quality(read_corpus_table(spark, tables, "documents"), tables)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    scored = model.with_scores(_texts(spark, tables))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the ten nearest other embeddings of each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, tables, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def token_file_round_trip(
     spark: SparkSession, tables: str, *, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +101,14 @@ def token_file_round_trip(
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", digest)
 
 
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw as many tokens as the corpus has, at the recipe's weights and in up to four epochs."""
+    docs = with_domain(read_corpus_table(spark, tables, "documents"))
+    n_tokens = word_count(F.col("text")).alias("n_tokens")
+    sizes = stored(docs.select("doc_id", "domain", "lang", "source", n_tokens))
+    return Mixture(MIXTURE_LEVELS).select(sizes, F.col("n_tokens"))
+
+
 def packed_sequences(
     spark: SparkSession, tables: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +117,19 @@ def packed_sequences(
     return piece_digests(pack(docs, packing_vocabulary(tokenizer_dir), order_by=["doc_id"]))
 
 
+def fit_quality(docs: DataFrame, tables: str) -> QualityModel:
+    """Fit the quality model to ``docs`` and those of their labels that are not held out."""
+    labels = read_corpus_table(docs.sparkSession, tables, "labels").where(~_held_out())
+    known = broadcast_if_small(labels.select("doc_id", F.col("quality").alias("label")))
+    return NaiveBayesSVM().fit(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the ``domain`` that the recipe gives each document's source."""
+    curated = (F.when(F.col("source").isin(*of), name) for name, of in CURATED_SOURCES.items())
+    return docs.withColumn("domain", F.coalesce(*curated, F.lit("web")))
+
+
 def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load("byte_bpe_50k.json", END_ID, tokenizer_dir)
 
@@ -68,5 +139,9 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_corpus_table(spark, tables, "documents").select("doc_id", "text"), "doc_id")
