@@ -5,8 +5,10 @@ in bad texts (Wang and Manning, ACL 2012), and a linear hinge-loss model is fitt
 dual coordinate descent (Hsieh et al., ICML 2008). A score depends on the text alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ _BYTE_CLASS[ord("0") : ord("9") + 1] = ord("0")
 _BYTE_CLASS[128:] = 128
 # Slope and offset that turn margins into scores until held-back examples say otherwise.
 _PRIOR_SIGMOID = (3.0, 0.0)
+_SECTION_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,15 @@ class QualityModel:
         return float((self.weights[features] * _scaled(self.ratios, features)).sum() + self.bias)
 
     def score(self, text: bytes) -> float:
-        """The probability that the text is good; 0 for one without words."""
-        features = self.ngrams.indicators(text)
+        """The probability that the text is good; 0 for one without words.
+
+        A very long text would have nearly every hashed feature, so it is read in even sections,
+        and their margins are averaged.
+        """
+        sections = map(self.ngrams.indicators, _sections(text))
+        margins = [self.margin(features) for features in sections if len(features)]
         slope, offset = self.sigmoid
-        return float(_logistic(slope * self.margin(features) + offset)) if len(features) else 0.0
+        return float(_logistic(slope * fmean(margins) + offset)) if margins else 0.0
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` of every row's whole text. Null counts as empty."""
@@ -198,6 +206,12 @@ class NaiveBayesSVM:
         return weights.astype(np.float32), float(bias)
 
 
+def _sections(text: bytes) -> Iterator[bytes]:
+    count = len(text) // _SECTION_BYTES + 1
+    bounds = (len(text) * number // count for number in range(count + 1))
+    return (text[start:stop] for start, stop in pairwise(bounds))
+
+
 def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
     """A text's ratios at unit length, so that long texts do not outweigh short ones."""
     values = ratios[features].astype(np.float64)
