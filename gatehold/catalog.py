@@ -19,6 +19,8 @@ from gatehold.plans import (
     publishing,
     quality,
     regressions,
+    rescoring,
+    tuning,
     upkeep,
 )
 from gatehold.streaming import aggregates, deliveries, scoring
@@ -33,6 +35,8 @@ _MODULES = (
     exploration,
     baselines,
     regressions,
+    tuning,
+    rescoring,
     classifiers,
     evaluation,
     publishing,

@@ -1,6 +1,5 @@
 """Logistic classifiers of long delays."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -8,14 +7,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.runtime import spread
+
 # A flight is flagged when its probability is strictly above its classifier's threshold.
 THRESHOLDS = {"weighted": 0.7, "balanced": 0.6}
 
 # Every iteration is a pass over all rows. A finer tolerance than this doubles their number and
 # changes the mean loss only in its fifth decimal.
 _TOLERANCE = 1e-3
-# An iteration takes a task a few milliseconds for this many rows; fewer are not worth a task.
-_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,7 @@ class Classifier:
             is_long.cast("double").alias("label"),
             F.when(is_long, long_weight).otherwise(short_weight).alias("weight"),
         )
-        tasks = math.ceil(rows / _ROWS_PER_TASK)
-        return cls(estimator.fit(instances.coalesce(tasks)), rows, long_rows, long_mean)
+        return cls(estimator.fit(spread(instances)), rows, long_rows, long_mean)
 
     def predict(self, matrix: DataFrame, threshold: float) -> DataFrame:
         """Add the ``probability`` of a long delay and whether it is ``flagged``."""

@@ -4,7 +4,6 @@ A linear fit needs only the sums of products of its columns. Tasks compute those
 they happen to hold, so a hub is learned by the whole cluster and never gathered in one place.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -26,8 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WIDTH = len(FEATURES) + 2
 # A task hands over its sums when it holds those of this many airports, about 45 MB.
 _AIRPORTS_IN_MEMORY = 10_000
-# A line extrapolates without limit, so outputs are held between no delay and a whole day.
-_LOG_CEILING = math.log1p(24 * 60)
 
 
 def fit_airports(matrix: DataFrame, penalty: float) -> DataFrame:
@@ -61,11 +58,10 @@ def predict_airports(matrix: DataFrame, models: DataFrame) -> DataFrame:
     coefficients = F.col("coefficients")
     terms = F.transform("features", lambda value, index: value * coefficients[index + 1])
     linear = F.aggregate(terms, coefficients[0], lambda total, term: total + term)
-    bounded = F.when(linear < 0, 0.0).when(linear > _LOG_CEILING, _LOG_CEILING).otherwise(linear)
     return (
         matrix.join(models, "origin", "left")
         .fillna({"train_rows": 0})
-        .withColumn("log_prediction", bounded)
+        .withColumn("log_prediction", linear)
         .withColumn("prediction", minutes_from_log(F.col("log_prediction")))
     )
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gatehold.functions.delays import LONG_DELAY
+from gatehold.operators.census import Census
 from gatehold.operators.codebook import CodeBook
 from gatehold.operators.features import readable_features, with_feature_array, with_labels
 from gatehold.operators.holdout import Holdout
@@ -18,23 +19,24 @@ _MATRIX_COLUMNS = ("role", *FLIGHT.names, "delay", "log_label", "is_long", "feat
 class TrainingSet:
     """Labelled, dated flights with their features; the newest day is held out for validation.
 
-    Creating the set fits the code book and finds that day. All its DataFrames are lazy.
+    Creating it reads the flights once, for the code book and the days. Its DataFrames are lazy.
     """
 
     def __init__(self, departures: DataFrame, weather: DataFrame, long_delay: int = LONG_DELAY):
-        self.codebook = CodeBook.fit(departures, weather)
-        self._holdout = Holdout(departures, weather)
+        census = Census(departures, weather, long_delay)
+        self.codebook, self.days = CodeBook.fit(census.values()), census.days()
+        self.holdout = Holdout(departures, weather, self.days)
         self._long_delay = long_delay
-        self.validation_day = self._holdout.day
+        self.validation_day = self.holdout.day
 
     @cached_property
     def readable_train(self) -> DataFrame:
-        flights, weather = self._holdout.train
+        flights, weather = self.holdout.train
         return self._readable(spread(flights), weather)
 
     @cached_property
     def readable_validation(self) -> DataFrame:
-        return self._readable(*self._holdout.validation)
+        return self._readable(*self.holdout.validation)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -47,11 +49,11 @@ class TrainingSet:
     @cached_property
     def matrix(self) -> DataFrame:
         """The rows of both roles, from a single pass."""
-        return self._encoded(self._readable(spread(self._holdout.flights), self._holdout.weather))
+        return self._encoded(self._readable(spread(self.holdout.flights), self.holdout.weather))
 
     def balanced_sample(self) -> Sample:
         """The rows of all long training delays and of as many of the earliest others."""
-        rows, population = undersample(self._readable(*self._holdout.train))
+        rows, population = undersample(self._readable(*self.holdout.train), self.days[:-1])
         return Sample(self._encoded(rows), population)
 
     def _readable(self, flights: DataFrame, weather: DataFrame) -> DataFrame:

@@ -6,17 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.operators.joins import labelled, with_weather
+from gatehold.operators.census import FLIGHT_TEXT, WEATHER_TEXT
 from gatehold.operators.ranking import with_position
 from gatehold.operators.shaping import row_bytes, sized_lookup
 from gatehold.schemas import INT, TEXT, schema
 
 CODES = schema(feature=TEXT, value=TEXT, code=INT)
 
-_FLIGHT_TEXT = ("carrier_code", "destination_airport")
-_WEATHER_TEXT = ("preciptype", "conditions")
-TEXT_FEATURES = (*_FLIGHT_TEXT, *_WEATHER_TEXT)
-NO_PRECIPITATION = "no rain"
+TEXT_FEATURES = (*FLIGHT_TEXT, *WEATHER_TEXT)
 
 
 @dataclass(frozen=True)
@@ -40,9 +37,9 @@ class CodeBook:
         return book
 
     @classmethod
-    def fit(cls, departures: DataFrame, weather: DataFrame) -> "CodeBook":
-        """Number the ``seen_values``."""
-        book = cls.of(with_position(seen_values(departures, weather), ["feature", "value"]))
+    def fit(cls, values: DataFrame) -> "CodeBook":
+        """Number distinct rows of ``feature`` and ``value``."""
+        book = cls.of(with_position(values, ["feature", "value"]))
         earlier_features = sum(
             F.when(F.col("feature") > name, size).otherwise(0) for name, size in book.sizes.items()
         )
@@ -59,16 +56,6 @@ class CodeBook:
         return rows.fillna({f"{feature}_code": size for feature, size in self.sizes.items()})
 
 
-def seen_values(departures: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each distinct ``feature`` and ``value`` of the labelled flights and the weather they meet."""
-    flights = labelled(departures)
-    hours = flights.select("origin", "datetime_round").distinct()
-    # Both sides have about a row per hour, so broadcasting one would only add work.
-    texts = weather.select("origin", "datetime", *_WEATHER_TEXT).distinct().hint("merge")
-    met = with_weather(hours, texts).fillna({"preciptype": NO_PRECIPITATION})
-    return text_values(flights, _FLIGHT_TEXT).union(text_values(met, _WEATHER_TEXT)).distinct()
-
-
 def text_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``keep``, ``feature`` and ``value`` for each filled feature of each row."""
     values = rows.unpivot(list(keep), list(features), "feature", "value")

@@ -128,9 +128,12 @@ def _every_period(
     )
     following = F.lead("filled").over(Window.partitionBy(*keys).orderBy("filled"))
     piece_end = F.least(F.col("piece") + (_PIECE - 1), "until")
+    # Pieces are tiny before they are expanded; a stated count keeps Spark from merging their tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         filled.withColumn("until", F.coalesce(following - 1, "filled"))
         .withColumn("piece", F.explode(F.sequence("filled", "until", F.lit(_PIECE))))
+        .repartition(tasks, *keys, "piece")
         .withColumn("period", F.explode(F.sequence("piece", piece_end)))
         .withColumn("measures", F.when(F.col("period") == F.col("filled"), F.col("measures")))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehold.functions.delays import is_long
@@ -13,6 +13,8 @@ from gatehold.operators.shaping import measured_lookup, with_summary
 _EDGE_TOLERANCE = 0.000000001
 # Distinct counts are exact up to 2**14 values; beyond, their standard error is 0.8%.
 _SKETCH_BITS = 14
+# The causes that the exports give minutes for.
+_CAUSES = ("carrier", "weather", "air_system", "security", "late_aircraft")
 
 
 def histogram(rows: DataFrame, bins: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -92,3 +94,27 @@ def delay_by_value(flights: DataFrame, features: Sequence[str]) -> DataFrame:
             (F.sum("long") / F.sum("flights")).alias("long_share"),
         )
     )
+
+
+def minutes_by_cause(late: DataFrame) -> DataFrame:
+    """Per airport, band and cause: the ``flights``, ``minutes`` and ``share`` of delayed records.
+
+    What the causes in an export ``record`` leave of its delay is ``unexplained``.
+    """
+
+    def reported(cause: str) -> Column:
+        text = F.col(f"record.{cause}_delay")
+        number = F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("int"))
+        return F.coalesce(number, F.lit(0)).cast("long")
+
+    parts = {cause: reported(cause) for cause in _CAUSES}
+    parts["unexplained"] = F.greatest(F.col("delay") - sum(parts.values()), F.lit(0))
+    band = F.when(is_long(F.col("delay")), "long").otherwise("short")
+    total = F.sum("minutes").over(Window.partitionBy("origin", "band"))
+    return (
+        late.withColumns({"band": band, **parts})
+        .unpivot(["origin", "band"], list(parts), "cause", "part")
+        .groupBy("origin", "band", "cause")
+        .agg(F.count_if(F.col("part") > 0).alias("flights"), F.sum("part").alias("minutes"))
+        .withColumn("share", F.col("minutes") / total)
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions import delays
-from gatehold.operators.codebook import NO_PRECIPITATION, CodeBook
+from gatehold.operators.census import NO_PRECIPITATION
+from gatehold.operators.codebook import CodeBook
 from gatehold.operators.joins import with_weather
 from gatehold.schemas import READING
 

@@ -15,6 +15,8 @@ from gatehold.schemas import EXPORT_FIELDS, FIRST_LOAD_FIELDS, STAGED_FIELDS, TO
 # The history starts on this day; the exports reach much further back.
 HISTORY_START = dt.date(2021, 11, 1)
 
+# How the source of every line of a staged file begins.
+STAGED = "staged-"
 # Staged files whose names hold no date are spread over this many sources.
 _NAME_BUCKETS = 64
 
@@ -108,4 +110,4 @@ def _staged_source(file_name: Column) -> Column:
     """A source that follows from the file's name alone, so a resent file finds its predecessor."""
     day = F.regexp_substr(file_name, F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}"))
     bucket = F.pmod(F.xxhash64(file_name), _NAME_BUCKETS).cast("string")
-    return F.concat(F.lit("staged-"), F.coalesce(day, bucket))
+    return F.concat(F.lit(STAGED), F.coalesce(day, bucket))

@@ -1,8 +1,11 @@
 """The split of the history into training days and the validation day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gatehold.operators.census import Day
 from gatehold.operators.joins import dated, labelled
 
 
@@ -10,14 +13,22 @@ class Holdout:
     """The labelled, dated ``flights``, split at their newest ``day``; None if there are none.
 
     That day and the span of its scheduled hours are looked up once and then used as literals, so
-    work on the validation day scans neither the other flights nor the other weather.
+    work on the validation day scans neither the other flights nor the other weather. A caller
+    that has the ``days`` in order, each with its ``first_hour`` and ``last_hour``, saves the lookup.
     """
 
-    def __init__(self, departures: DataFrame, weather: DataFrame):
+    def __init__(
+        self, departures: DataFrame, weather: DataFrame, days: Sequence[Day | Row] | None = None
+    ):
         self.flights, self.weather = dated(labelled(departures)), weather
-        span = (extreme("datetime_round").cast("string") for extreme in (F.min, F.max))
-        newest = self.flights.groupBy("date").agg(*span).orderBy(F.desc("date")).first()
-        self.day, *self._span = newest or (None, None, None)
+        if days is None:
+            spans = self.flights.groupBy("date").agg(
+                F.min("datetime_round").cast("string").alias("first_hour"),
+                F.max("datetime_round").cast("string").alias("last_hour"),
+            )
+            days = spans.orderBy(F.desc("date")).take(1)
+        self.day = days[-1].date if days else None
+        self._span = (days[-1].first_hour, days[-1].last_hour) if days else (None, None)
 
     @property
     def train(self) -> tuple[DataFrame, DataFrame]:

@@ -20,8 +20,8 @@ def outcomes(scores: DataFrame) -> DataFrame:
     return usable.withColumns({"actual": actual, "residual": actual - F.col("prediction")})
 
 
-def errors(scores: DataFrame, *keys: str) -> DataFrame:
-    """``flights``, ``mse``, ``rmse``, ``mae`` and ``shifted_mape`` in minutes.
+def errors(scores: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    """``flights``, ``mse``, ``rmse``, ``mae`` and ``shifted_mape`` in minutes, and any ``more``.
 
     The percentage error divides by the delay plus one, so it is defined for punctual flights.
     """
@@ -35,6 +35,7 @@ def errors(scores: DataFrame, *keys: str) -> DataFrame:
             _rmse(error).alias("rmse"),
             F.avg(error).alias("mae"),
             F.avg(error / (F.col("actual") + 1.0)).alias("shifted_mape"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.operators.joins import repeated_hours
+from gatehold.operators.joins import match_actuals, repeated_hours
 from gatehold.operators.shaping import as_lookup, with_summary
 from gatehold.schemas import READINGS
 
@@ -59,6 +59,13 @@ def match_flights(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in FLIGHT_KEY], how)
 
 
+def with_newest_hours(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Weather in which the last landed line about an hour stands for all its stored rows."""
+    last = F.max_by(F.struct(*READINGS), F.struct("landing_id", "line_no")).alias("readings")
+    fresh = landed.groupBy(*HOUR_KEY).agg(last).select(*HOUR_KEY, "readings.*")
+    return match_actuals(stored, landed, "datetime", "left_anti").unionByName(fresh)
+
+
 def split_by_soundness(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that are alone in their hour, and the few that are repeated or have no hour."""
     marked = weather.join(repeated_hours(weather), list(HOUR_KEY), "left")

@@ -1,10 +1,12 @@
 """Balancing the rare long delays against the rest."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.operators.census import Day
 from gatehold.operators.ranking import with_position
 from gatehold.runtime import checkpointed
 
@@ -26,17 +28,16 @@ class Sample(NamedTuple):
     population: int
 
 
-def undersample(flights: DataFrame) -> Sample:
+def undersample(flights: DataFrame, days: Sequence[Day]) -> Sample:
     """All k rows with ``is_long`` and the k earliest others, or all others if there are fewer.
 
-    Counts per day show on which day the k-th other row falls. Earlier days are taken whole by a
-    filter, so only that one day is sorted. ``flights`` must be dated and is read twice.
+    The counts of the flights' ``days`` show on which one the k-th other row falls. Earlier days
+    are taken whole by a filter, so only that one day is sorted and ``flights`` is read once.
     """
     is_long, date = F.col("is_long"), F.col("date")
-    days = sorted(flights.groupBy(date).agg(F.count_if(is_long), F.count_if(~is_long)).collect())
-    wanted = sum(long for _, long, _ in days)
-    population = wanted + sum(others for _, _, others in days)
-    for day, _, others in days:
+    wanted = sum(day.long_rows for day in days)
+    population = wanted + sum(day.other_rows for day in days)
+    for day, *_, others in days:
         if others > wanted:
             # The serial number lets a sorted range end amid equal rows, however many there are.
             near = flights.where(is_long | (date <= day))

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from gatehold.models import baseline
 from gatehold.operators.joins import weighted_history
+from gatehold.plans import daily_sums
 from gatehold.plans.steps import read_history, read_outlook
-from gatehold.schemas import DATE, DOUBLE, FLIGHT, LONG, schema
-from gatehold.sources.inputs import Tables
+from gatehold.schemas import DOUBLE, FLIGHT, schema
+from gatehold.sources.exports import export
+from gatehold.sources.inputs import Tables, read_table, stored_table
 from gatehold.sources.table import Layout
 from gatehold.sources.warehouse import Warehouse
 
 MEAN_PREDICTIONS = Layout(
     "mean_predictions", schema(FLIGHT, prediction=DOUBLE), format="csv", header=False
 )
-MEAN_BATCHES = Layout("mean_batches", schema(date=DATE, batch_sum=LONG, batch_rows=LONG))
 
 
 def mean_baseline_forecast(
@@ -24,10 +25,11 @@ def mean_baseline_forecast(
 ) -> DataFrame:
     """Learn the mean delay, add the last day to it, and predict it for every scheduled flight."""
     store = Warehouse(spark, warehouse)
-    _, model = baseline.train_then_add_last_day(weighted_history(*read_history(spark, tables)))
+    batches = baseline.daily_batches(weighted_history(*read_history(spark, tables)))
+    _, model = baseline.train_then_add_last_day(baseline.in_order(batches))
     store.save_model("mean", model)
     forecast = model.forecast(*read_outlook(spark, tables)).select(*MEAN_PREDICTIONS.schema.names)
-    store.table(MEAN_PREDICTIONS).overwrite(forecast)
+    export(forecast, store.root, MEAN_PREDICTIONS)
     return forecast
 
 
@@ -40,19 +42,37 @@ def mean_retrain(
 ) -> DataFrame:
     """Bring the baseline's stored daily sums up to date, and return its state after each day.
 
-    Only flights dated ``since`` or later are read, by default from the last stored day on. Their
-    days replace the stored ones, so a day that is replayed is not counted twice.
+    Of a warehouse, only the days that changed since the last run are read, however old they are.
+    Other tables cannot tell what changed, so every date that they offer, or every one from
+    ``since`` on, replaces its stored sums. A replayed day is so never counted twice.
     """
-    state = Warehouse(spark, warehouse).table(MEAN_BATCHES)
+    state = Warehouse(spark, warehouse).table(daily_sums.MEAN_BATCHES)
+    stored = [stored_table(spark, tables, name) for name in ("departures", "weather")]
+    if all(stored):
+        return baseline.running_state(daily_sums.follow_history(state, *stored))
     departures, weather = read_history(spark, tables)
-    stored = state.read()
-    if state.exists() and (start := since or stored.agg(F.max("date")).first()[0]):
-        departures = departures.where(F.col("date") >= start)
+    if since and state.exists():
+        departures = departures.where(F.col("date") >= since)
         first_hour = departures.agg(F.min("datetime_round")).scalar()
         weather = weather.where(F.col("datetime") >= first_hour)
     added = baseline.daily_batches(weighted_history(departures, weather))
-    updated = stored.join(added, "date", "left_anti").unionByName(added)
-    return baseline.running_state(state.overwrite(updated))
+    kept = state.read().join(departures.select("date").distinct(), "date", "left_anti")
+    return baseline.running_state(state.overwrite(kept.unionByName(added)))
+
+
+def retrain_airport_means(
+    spark: SparkSession, tables: Tables, warehouse: str | None = None
+) -> DataFrame:
+    """Bring each airport's stored daily sums in step with the departures, and return its means.
+
+    Of a warehouse's departures, whichever load wrote them, only the changed days are read.
+    """
+    state = Warehouse(spark, warehouse).table(daily_sums.AIRPORT_BATCHES)
+    if departures := stored_table(spark, tables, "departures"):
+        sums = daily_sums.follow_departures(state, departures)
+    else:
+        sums = state.overwrite(daily_sums.airport_batches(read_table(spark, tables, "departures")))
+    return baseline.running_state(sums, "origin")
 
 
 def baseline_backtest(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -15,6 +15,19 @@ SELECT date, CAST(sum(delay) AS BIGINT) AS batch_sum, count(*) AS batch_rows,
 FROM ({DATED_HISTORY}) GROUP BY date WINDOW so_far AS (ORDER BY date)
 """
 
+
+def airport_means(departures: str) -> str:
+    return f"""
+        SELECT origin, date, CAST(sum(greatest(delay, 0)) AS BIGINT) AS batch_sum,
+            count(*) AS batch_rows, CAST(sum(batch_sum) OVER so_far AS BIGINT) AS total_sum,
+            CAST(sum(count(*)) OVER so_far AS BIGINT) AS total_rows,
+            total_sum / total_rows AS mean_delay
+        FROM ({departures}) WHERE date IS NOT NULL AND delay IS NOT NULL
+        GROUP BY origin, date WINDOW so_far AS (PARTITION BY origin ORDER BY date)"""
+
+
+RETRAIN_AIRPORT_MEANS = airport_means("FROM departures")
+
 BASELINE_BACKTEST = f"""
 WITH predicted AS (
     SELECT origin, date, delay, count(*) OVER earlier AS train_rows,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.delays import LONG_DELAY, clipped, is_long, log_delay
 from gatehold.operators import distributions
+from gatehold.operators.census import Census
 from gatehold.operators.features import readable_features
 from gatehold.operators.holdout import Holdout
 from gatehold.operators.joins import labelled, weighted_history, with_weather
@@ -41,11 +42,12 @@ def undersample_majority(
     spark: SparkSession, tables: Tables, *, bound: int = LONG_DELAY
 ) -> DataFrame:
     """Balance the training days: all long delays and as many of the earliest other flights."""
-    delay = clipped(F.col("delay"))
-    flights = with_weather(*_holdout(spark, tables).train).select(
+    history, delay = read_history(spark, tables), clipped(F.col("delay"))
+    days = Census(*history, bound).days()
+    flights = with_weather(*Holdout(*history, days).train).select(
         *FLIGHT.names, delay.alias("delay"), is_long(F.col("delay"), bound).alias("is_long")
     )
-    return undersample(flights).rows
+    return undersample(flights, days[:-1]).rows
 
 
 def validation_delay_quantile(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators import codebook
+from gatehold.operators.census import Census
 from gatehold.operators.features import readable_features, schedule_matrix
 from gatehold.operators.joins import labelled, with_weather
 from gatehold.plans.steps import read_history, read_outlook
 from gatehold.schemas import FLIGHT
-from gatehold.sources.inputs import Tables
+from gatehold.sources.inputs import Tables, input_marks
 from gatehold.sources.table import Layout
 from gatehold.sources.warehouse import Warehouse
 
@@ -35,8 +36,9 @@ def training_features(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def category_codes(spark: SparkSession, tables: Tables, warehouse: str | None = None) -> DataFrame:
     """Number the values that the text features take in the history, and save the code book."""
-    book = codebook.CodeBook.fit(*read_history(spark, tables))
-    return Warehouse(spark, warehouse).table(CATEGORY_CODES).overwrite(book.codes)
+    marks = input_marks(spark, tables, "departures", "weather")
+    book = codebook.CodeBook.fit(_seen_values(spark, tables))
+    return Warehouse(spark, warehouse).table(CATEGORY_CODES).overwrite(book.codes, notes=marks)
 
 
 def training_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -44,9 +46,16 @@ def training_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     return TrainingSet(*read_history(spark, tables)).matrix
 
 
-def scoring_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Build the 22 features of the schedule from the forecast, with the history's code book."""
-    book = codebook.CodeBook.fit(*read_history(spark, tables))
+def scoring_matrix(spark: SparkSession, tables: Tables, warehouse: str | None = None) -> DataFrame:
+    """Build the 22 features of the schedule from the forecast, with the history's code book.
+
+    No history is read if ``category_codes`` has saved the book since the history last changed.
+    """
+    saved = Warehouse(spark, warehouse).table(CATEGORY_CODES)
+    if saved.notes and saved.notes == input_marks(spark, tables, "departures", "weather"):
+        book = codebook.CodeBook.of(saved.read())
+    else:
+        book = codebook.CodeBook.fit(_seen_values(spark, tables))
     return schedule_matrix(*read_outlook(spark, tables), book).select(*FLIGHT.names, "features")
 
 
@@ -57,5 +66,9 @@ def unseen_categories(spark: SparkSession, tables: Tables) -> DataFrame:
         codebook.text_values(upcoming, codebook.TEXT_FEATURES, keep=["origin"])
         .groupBy("feature", "value")
         .agg(F.count("*").alias("flights"), F.count_distinct("origin").alias("airports"))
-        .join(codebook.seen_values(*read_history(spark, tables)), ["feature", "value"], "left_anti")
+        .join(_seen_values(spark, tables), ["feature", "value"], "left_anti")
     )
+
+
+def _seen_values(spark: SparkSession, tables: Tables) -> DataFrame:
+    return Census(*read_history(spark, tables)).values()

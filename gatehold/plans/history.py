@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gatehold import schemas
 from gatehold.functions.times import at_time
-from gatehold.operators import audits, weather_files
+from gatehold.operators import audits, distributions, weather_files
 from gatehold.operators.flight_files import (
     HISTORY_START,
     as_departures,
@@ -25,6 +25,7 @@ from gatehold.operators.rejects import REASON, accepted, merge_copies
 from gatehold.plans.steps import contents, from_source, read_raw, screened
 from gatehold.schemas import DATE, INT, LONG, READINGS, TEXT, TIMESTAMP, YESTERDAY, schema
 from gatehold.sources import layouts
+from gatehold.sources.exports import export
 from gatehold.sources.inputs import Tables, read_table
 from gatehold.sources.table import Layout
 from gatehold.sources.warehouse import SEEDED, Warehouse
@@ -70,7 +71,7 @@ def clean_departure_history(
     merged = _distinct_exports(spark, tables, cutoff)
     with _counted(store, "clean_departure_history", merged) as (records, _):
         timed = records.withColumn("datetime", at_time(F.col("date"), F.col("scheduled_time")))
-        return store.table(DEPARTURE_HISTORY).overwrite(timed)
+        return export(timed, store.root, DEPARTURE_HISTORY)
 
 
 def backfill_departures(
@@ -96,7 +97,7 @@ def clean_weather_history(
     store = Warehouse(spark, warehouse)
     merged = merge_copies(weather_files.with_datetime(_weather_lines(spark, tables)))
     with _counted(store, "clean_weather_history", merged) as (records, _):
-        return store.table(WEATHER_HISTORY).overwrite(weather_files.with_raw_columns(records))
+        return export(weather_files.with_raw_columns(records), store.root, WEATHER_HISTORY)
 
 
 def backfill_weather(
@@ -120,21 +121,27 @@ def load_departures_if_empty(
     table_name: str = layouts.DEPARTURES.name,
     columns: StructType = schemas.DEPARTURES,
     header: bool = True,
+    runs: int = 2,
 ) -> DataFrame:
     """Create a departures table, and fill it from the first-load files unless it has any row.
 
     The rows are published all at once, so a load that stops leaves the table empty for the next.
+    The load is run ``runs`` times, so that the report shows that repeating it adds nothing.
     """
     job, store = "load_departures_if_empty", Warehouse(spark, warehouse)
     layout = replace(layouts.DEPARTURES, name=table_name, schema=schema(columns, layouts.LINEAGE))
-    table = store.table(layout).create()
-    loaded = 0
-    if not table.days():
+
+    def load() -> int:
+        table = store.table(layout).create()
+        if table.days():
+            return 0
         judged = judge_first_loads(read_raw(spark, tables, "initial_departures"), header=header)
         with screened(from_source(judged, "first-load"), store.quarantine(job)) as rows:
-            loaded = rows.count()
-            table.write(rows, expected_rows=loaded)
-    stored = table.read().select(*columns.names)
+            table.write(rows, expected_rows=(count := rows.count()))
+        return count
+
+    loaded = [load() for _ in range(runs)]
+    stored = store.table(layout).read().select(*columns.names)
     preview = [row.asDict() for row in stored.take(_PREVIEW_ROWS)]
     store.report(job, loaded=loaded, preview=preview)
     return stored
@@ -187,6 +194,15 @@ def export_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     return both.select("source", *flights.columns)
 
 
+def long_delay_causes(
+    spark: SparkSession, tables: Tables, *, cutoff: dt.date = HISTORY_START
+) -> DataFrame:
+    """Split each airport's delay minutes over their reported causes, for long and short delays."""
+    judged = judge_exports(read_raw(spark, tables, "departure_exports"), cutoff)
+    late = accepted(judged).where("NOT too_old AND delay > 0")
+    return distributions.minutes_by_cause(late.select("origin", "record", "delay").distinct())
+
+
 def _distinct_exports(spark: SparkSession, tables: Tables, cutoff: dt.date) -> DataFrame:
     """Judged export records. Those before the cutoff are dropped ahead of the shuffle."""
     judged = judge_exports(read_raw(spark, tables, "departure_exports"), cutoff)

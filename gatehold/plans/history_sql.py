@@ -46,6 +46,25 @@ SELECT origin, fields[1] AS carrier_code, flight, fields[5] AS destination_airpo
 FROM ({_EXPORT_RECORDS}) WHERE outcome = 'kept'
 """
 
+LONG_DELAY_CAUSES = f"""
+WITH late AS (
+    SELECT origin, if(delay > 60, 'long', 'short') AS band, delay, [
+        coalesce(if(regexp_full_match(field, '[0-9]+'), TRY_CAST(field AS INT), 0), 0)
+        FOR field IN fields[13:17]
+    ] AS reported
+    FROM ({_EXPORT_RECORDS}) WHERE outcome = 'kept' AND delay > 0
+), causes AS (
+    SELECT origin, band, unnest(reported || [greatest(delay - list_sum(reported), 0)]) AS part,
+        unnest(['carrier', 'weather', 'air_system', 'security', 'late_aircraft', 'unexplained'])
+            AS cause
+    FROM late
+)
+SELECT origin, band, cause, count(*) FILTER (part > 0) AS flights,
+    CAST(sum(part) AS BIGINT) AS minutes,
+    sum(part) / sum(sum(part)) OVER (PARTITION BY origin, band) AS share
+FROM causes GROUP BY origin, band, cause
+"""
+
 BACKFILL_DEPARTURES = f"""
 SELECT origin, carrier_code, flight, destination_airport,
     {text.departure_times("date", "scheduled_time")}, delay

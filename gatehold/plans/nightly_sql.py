@@ -4,6 +4,8 @@ from gatehold.plans import loads_sql
 from gatehold.plans.features_sql import joined
 from gatehold.plans.loads_sql import purged
 from gatehold.plans.parsing_sql import FLIGHT_COLUMNS
+from gatehold.plans.publishing_sql import PUBLISH_PREDICTIONS
+from gatehold.plans.upkeep_sql import MERGE_LATE_DEPARTURES
 
 
 def _refresh(departures: str, weather: str, schedule: str, forecast: str) -> str:
@@ -39,3 +41,39 @@ DAILY_CYCLE = _refresh(
     loads_sql.ROLL_SCHEDULE,
     loads_sql.ROLL_FORECAST,
 )
+
+NIGHTLY_DASHBOARD = f"""
+WITH pooled AS (
+    SELECT *, false AS is_tonight FROM ({PUBLISH_PREDICTIONS})
+    UNION ALL BY NAME
+    SELECT *, true AS is_tonight FROM ({DAILY_REFRESH}) WHERE date IS NOT NULL
+), published AS (
+    SELECT *, strftime(datetime_round, '%H') AS hour FROM pooled
+    QUALIFY rank() OVER (PARTITION BY origin, date ORDER BY run_date DESC, is_tonight DESC) = 1
+)
+SELECT origin, date, if(grouping(hour) = 1, 'all', coalesce(hour, 'unknown')) AS hour_slot,
+    model, run_date, count(*) AS flights, avg(prediction) AS mean_prediction,
+    max(prediction) AS max_prediction, count(*) FILTER (prediction > 60) AS long_flights,
+    max(validation_mae) AS validation_mae
+FROM published GROUP BY origin, date, model, run_date, ROLLUP (hour)
+"""
+
+_FLIGHT = "row(carrier_code, flight, scheduled_datetime)"
+
+EVALUATE_PUBLISHED_PREDICTIONS = f"""
+WITH pooled AS (
+    SELECT origin, date, {_FLIGHT} AS id, model, run_date, prediction FROM ({DAILY_REFRESH})
+    UNION ALL BY NAME
+    SELECT origin, date, {_FLIGHT} AS id, delay, true AS is_actual FROM ({MERGE_LATE_DEPARTURES})
+), flights AS (
+    SELECT origin, date, max(model) AS said_by, max(run_date) AS said_on, avg(prediction) AS said,
+        count(is_actual) > 0 AS is_known, max(delay) AS actual,
+        said - if(actual < 0, 0, actual) AS miss
+    FROM pooled WHERE date IS NOT NULL GROUP BY origin, date, id
+)
+SELECT max(said_by) AS model, max(said_on) AS run_date, origin, date, count(said) AS predicted,
+    count(miss) AS evaluated, count(said) FILTER (is_known AND actual IS NULL) AS not_departed,
+    count(said) FILTER (NOT is_known) AS pending, count(*) - count(said) AS unpredicted,
+    avg(abs(miss)) AS mae, sqrt(avg(miss ** 2)) AS rmse
+FROM flights GROUP BY origin, date HAVING count(said) > 0
+"""

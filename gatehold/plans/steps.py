@@ -40,13 +40,26 @@ def set_aside(judged: DataFrame, quarantine: Table, sources: Collection[str] | N
     quarantine.write(rejected(judged), replacing=quarantine.parts(sources=sources))
 
 
+def add_rejects(judged: DataFrame, quarantine: Table) -> None:
+    """Quarantine the rejected rows that are not there yet. Those of earlier runs all stay."""
+    rows = quarantine.layout.conform(rejected(judged))
+    quarantine.write(rows.exceptAll(quarantine.read()) if quarantine.parts() else rows)
+
+
 @contextmanager
 def screened(
-    judged: DataFrame, quarantine: Table, sources: Collection[str] | None = None
+    judged: DataFrame,
+    quarantine: Table,
+    sources: Collection[str] | None = None,
+    *,
+    keep_earlier: bool = False,
 ) -> Iterator[DataFrame]:
-    """``set_aside`` the rejected rows and yield the accepted ones, parsing the input only once."""
+    """Quarantine the rejected rows and yield the accepted ones, parsing the input only once."""
     with cached(if_rejected(judged, "line")) as rows:
-        set_aside(rows, quarantine, sources)
+        if keep_earlier:
+            add_rejects(rows, quarantine)
+        else:
+            set_aside(rows, quarantine, sources)
         yield accepted(rows)
 
 

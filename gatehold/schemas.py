@@ -129,6 +129,11 @@ INPUT_TABLES = {
     "departure_exports": FILE_LINES,
     "weather_exports": FILE_LINES,
     "initial_departures": FILE_LINES,
+    "aircraft_condition": schema(
+        schema(report_id=LONG, origin=TEXT, carrier_code=TEXT, flight=INT, date=DATE),
+        tail_number=TEXT,
+        open_faults=INT,
+    ),
     **DAILY_FEEDS,
 }
 

@@ -1,5 +1,7 @@
 """Small files on whatever file system Spark reads from. Nothing here deletes anything."""
 
+import bisect
+import itertools
 import json
 import uuid
 from typing import Any
@@ -20,8 +22,8 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._at(""))
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:
         return self._files.isFile(self._at(""))
@@ -33,6 +35,19 @@ class Folder:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
+    def signature(self) -> str:
+        """Changes when a file is added to the location, taken from it or written again."""
+        summary = self._files.getContentSummary(self._at(""))
+        status = self._files.getFileStatus(self._at(""))
+        return f"{summary.getFileCount()}:{summary.getLength()}:{status.getModificationTime()}"
+
+    def move_if_present(self, name: str, new_name: str) -> None:
+        source, target = self._at(name), self._at(new_name)
+        if self._files.exists(source):
+            self._files.mkdirs(target.getParent())
+            if self._files.exists(target) or not self._files.rename(source, target):
+                raise ConcurrentWriteError(f"{self.path}/{new_name} was written by another job")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -66,9 +81,16 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:
-        """The number of the current entry; 0 while there is none."""
-        names = self._folder.glob("[0-9]*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the current entry; 0 while there is none.
+
+        Numbers have no gaps, so a binary search finds it without listing the folder.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(f"{number:010}.json")
+
+        limit = next(2**power for power in itertools.count() if is_free(2**power))
+        return bisect.bisect_left(range(limit), True, limit // 2 + 1, key=is_free) - 1
 
     def read(self, number: int | None = None) -> dict[str, Any]:
         """An entry, by default the current one. Entry 0 is empty."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.functions.times import on_days
+from gatehold.runtime import local_rows
 from gatehold.schemas import DAILY_FEEDS, FILE_LINES, INPUT_TABLES
 from gatehold.sources import files
 from gatehold.sources.folder import Folder
@@ -38,12 +39,9 @@ def read_table(
     schema = INPUT_TABLES[name]
     if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
         rows = tables[name].select(*schema.names)
-    elif (folder := _own_folder(spark, tables, name)) and name in STORED_INPUTS:
-        stored = Table(spark, folder, STORED_INPUTS[name])
-        if not stored.exists():
-            raise FileNotFoundError(f"{folder} holds no published table")
+    elif stored := stored_table(spark, tables, name):
         rows = stored.read(stored.parts(days=days)).select(*schema.names)
-    elif folder and schema == FILE_LINES:
+    elif (folder := _own_folder(spark, tables, name)) and schema == FILE_LINES:
         rows = files.read_lines(spark.read, folder)
     elif folder and name in DAILY_FEEDS:
         rows = files.read_documents(spark.read, folder, schema)
@@ -55,6 +53,35 @@ def read_table(
     return rows.where(on_days(F.col(moment.name), moment.dataType.simpleString(), days))
 
 
+def read_if_present(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """An optional input table; no rows if there is none."""
+    present = has_table(spark, tables, name)
+    return read_table(spark, tables, name) if present else local_rows(spark, INPUT_TABLES[name])
+
+
+def stored_table(spark: SparkSession, tables: Tables, name: str) -> Table | None:
+    """The input of this name if it is a table of a warehouse, which can tell what has changed."""
+    if name not in STORED_INPUTS or not (folder := _own_folder(spark, tables, name)):
+        return None
+    stored = Table(spark, folder, STORED_INPUTS[name])
+    if not stored.exists():
+        raise FileNotFoundError(f"{folder} holds no published table")
+    return stored
+
+
+def input_marks(spark: SparkSession, tables: Tables, *names: str) -> dict | None:
+    """Notes that change whenever one of these inputs does; None if that cannot be told."""
+    marks = {}
+    for name in names:
+        if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
+            return None
+        path, stored = _parquet_path(tables, name), stored_table(spark, tables, name)
+        if not stored and not Folder(spark, path).exists():
+            return None
+        marks |= stored.mark if stored else {path: Folder(spark, path).signature()}
+    return marks
+
+
 def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFrame]:
     """Several input tables, in the order of their names."""
     return [read_table(spark, tables, name) for name in names]
@@ -66,6 +93,8 @@ def stream_table(
     """A Parquet table or a folder of loose daily files, as a stream of the files that land."""
     if isinstance(tables, Mapping) and isinstance(tables[name], DataFrame):
         return tables[name]
+    if stored_table(spark, tables, name):
+        raise ValueError(f"{name} is a warehouse table, whose rows are replaced; it is no stream")
     # By default Spark ignores files stamped a week before the newest, as copied backfills are.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -82,7 +111,7 @@ def stream_table(
 def _own_folder(spark: SparkSession, tables: Tables, name: str) -> str | None:
     if isinstance(tables, Mapping) or not Folder(spark, f"{tables}/{name}").exists():
         return None
-    return f"{tables}/{name}"
+    return f"{str(tables).rstrip('/')}/{name}"
 
 
 def _parquet_path(tables: Tables, name: str) -> str:

@@ -13,9 +13,12 @@ DEPARTURES = Layout("departures", schema(schemas.DEPARTURES, LINEAGE), "date", _
 SCHEDULE = Layout("departures_to_test", DEPARTURES.schema, "date", _IF_KNOWN)
 WEATHER = Layout("weather", schema(schemas.WEATHER, LINEAGE), "datetime", _IF_KNOWN)
 FORECAST = Layout("weather_predict", WEATHER.schema, "datetime", _IF_KNOWN)
+SCORED_FLIGHTS = Layout("scored_flights", schemas.INPUT_TABLES["scored_flights"], "date")
 
-# Jobs take these four as input too, so a warehouse can serve as their folder of tables.
-STORED_INPUTS = {layout.name: layout for layout in (DEPARTURES, SCHEDULE, WEATHER, FORECAST)}
+# Jobs take these as input too, so a warehouse can serve as their folder of tables.
+STORED_INPUTS = {
+    layout.name: layout for layout in (DEPARTURES, SCHEDULE, WEATHER, FORECAST, SCORED_FLIGHTS)
+}
 
 QUARANTINE = Layout(
     "quarantine",

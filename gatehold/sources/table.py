@@ -73,12 +73,16 @@ class Layout:
             labels.insert(0, "date" if is_own_label else "day")
         return labels
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the declared columns and the ``labels``, distributed for writing."""
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared columns."""
         absent = set(self.optional) - set(rows.columns)
         values = {name: "NULL" if name in absent else f"`{name}`" for name in self.schema.names}
         kinds = {field.name: field.dataType.simpleString() for field in self.schema}
-        typed = rows.selectExpr(*(f"CAST({values[n]} AS {kinds[n]}) AS `{n}`" for n in kinds))
+        return rows.selectExpr(*(f"CAST({values[n]} AS {kinds[n]}) AS `{n}`" for n in kinds))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared columns and the ``labels``, distributed for writing."""
+        typed = self.conform(rows)
         if "day" in self.labels:
             typed = typed.withColumn("day", day_label(F.col(self.day_column)))
         if self.sort_by:
@@ -146,6 +150,16 @@ class Table:
         earlier = map(Part.at, self._versions.read(version).get("folders", []))
         return {part.day for part in set(self._parts).symmetric_difference(earlier)}
 
+    @property
+    def mark(self) -> dict[str, int]:
+        """The note by which a table made from this one remembers the version that it reflects."""
+        return {self.path: self.version}
+
+    def days_unseen_by(self, follower: "Table") -> set[str] | None:
+        """The days changed since ``follower`` noted this table's ``mark``; None if it never did."""
+        seen = follower.notes.get(self.path)
+        return None if seen is None or seen > self.version else self.days_changed_since(seen)
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published, for a retention job to remove.
 

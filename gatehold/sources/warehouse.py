@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gatehold.runtime import scratch_folder
 from gatehold.schemas import INPUT_TABLES
 from gatehold.sources.folder import Journal
-from gatehold.sources.inputs import Tables, has_table, read_table
+from gatehold.sources.inputs import Tables, has_table, read_table, stored_table
 from gatehold.sources.layouts import QUARANTINE
 from gatehold.sources.table import Layout, Table
 
@@ -59,6 +59,13 @@ class Warehouse:
             return stored
         return stored.unionByName(read_table(self.spark, tables, layout.name, days=days))
 
+    def sole_table(self, layout: Layout, tables: Tables) -> Table | None:
+        """The stored table that holds all the ``known_rows``, if there is one."""
+        table = self.table(layout)
+        if not self._awaits_seed(table, tables):
+            return table
+        return None if table.parts() else stored_table(self.spark, tables, layout.name)
+
     def save_model(self, name: str, model: Savable, **facts: Any) -> None:
         """Save a model in a new folder, and only then make it the current one of its name."""
         folder = f"models/{name}/{uuid.uuid4().hex[:12]}"

@@ -11,7 +11,7 @@ from gatehold.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatehold.sources.inputs import Tables, stream_table
 from gatehold.sources.table import Layout
 from gatehold.sources.warehouse import Warehouse
-from gatehold.streaming.runner import catch_up
+from gatehold.streaming.runner import catch_up, session_for_state
 
 AIRPORT_MEANS = Layout(
     "airport_means",
@@ -32,10 +32,12 @@ def stream_mean_state(
     warehouse: str | None = None,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int = _STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each airport's baseline mean delay current as departures arrive."""
+    session = session_for_state(spark, state_partitions)
     means = (
-        labelled(stream_table(spark, tables, "departures", files_per_batch))
+        labelled(stream_table(session, tables, "departures", files_per_batch))
         .groupBy("origin")
         .agg(
             F.sum(clipped(F.col("delay"))).alias("total_sum"),
@@ -54,9 +56,11 @@ def stream_model_errors(
     warehouse: str | None = None,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int = _STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each model's error per flight date current as scored flights are logged."""
-    scores = dated(stream_table(spark, tables, "scored_flights", files_per_batch))
+    session = session_for_state(spark, state_partitions)
+    scores = dated(stream_table(session, tables, "scored_flights", files_per_batch))
     keys, store = ["model", "date"], Warehouse(spark, warehouse)
     errors = metrics.errors(scores, *keys)
     return _maintain(errors, keys, store, DAILY_ERRORS, "stream_model_errors")
@@ -73,5 +77,5 @@ def _maintain(
             table.overwrite(table.read().join(changed, keys, "left_anti").unionByName(changed))
 
     updates = aggregate.select(*layout.schema.names).writeStream.outputMode("update")
-    catch_up(updates.foreachBatch(apply), store, job, _STATE_PARTITIONS)
+    catch_up(updates.foreachBatch(apply), store, job)
     return table.read()

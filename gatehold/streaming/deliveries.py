@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold import schemas
+from gatehold.models.baseline import running_state
 from gatehold.operators.flight_files import judge_staged_files
 from gatehold.operators.joins import labelled, match_actuals, with_weather
 from gatehold.operators.rejects import accepted, if_rejected
 from gatehold.operators.revisions import DELIVERY_KEY, supersede
 from gatehold.operators.shaping import as_lookup
 from gatehold.operators.weather_files import payload_weather
+from gatehold.plans.daily_sums import AIRPORT_BATCHES, follow_departures
 from gatehold.plans.steps import contents, from_source, purge, set_aside
+from gatehold.plans.upkeep import merge_actuals
 from gatehold.runtime import cached, spread
 from gatehold.schemas import LONG, TEXT, TOMORROW, YESTERDAY, schema
 from gatehold.sources import layouts
@@ -152,6 +155,31 @@ def stream_flights_with_weather(
     return joined.read()
 
 
+def retrain_on_loads(
+    spark: SparkSession,
+    tables: Tables,
+    warehouse: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Merge staged actuals as they land, and keep each airport's mean delay in step with them.
+
+    The sums are redone for the days that a load changed, so a replaced delay drops out again.
+    """
+    job, store = "retrain_on_loads", Warehouse(spark, warehouse)
+    departures, state = store.seeded(layouts.DEPARTURES, tables), store.table(AIRPORT_BATCHES)
+    follow_departures(state, departures)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with _screened_batch(_FLIGHTS, batch, number, store, job) as rows:
+            merge_actuals(departures, rows)
+        follow_departures(state, departures)
+
+    landed = stream_table(spark, tables, _FLIGHTS.landed, files_per_batch)
+    catch_up(landed.where(F.col("feed") == YESTERDAY).writeStream.foreachBatch(apply), store, job)
+    return running_state(state.read(), "origin")
+
+
 def _load_actuals(
     kind: _Kind, store: Warehouse, tables: Tables, job: str, files_per_batch: int | None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """The final tables of ``deliveries`` in DuckDB SQL."""
 
+from gatehold.plans.baselines_sql import airport_means
 from gatehold.plans.extraction_sql import CONFORM_WEATHER
 from gatehold.plans.features_sql import joined
 from gatehold.plans.loads_sql import LOAD_OBSERVED_WEATHER, newest_answers, purged
 from gatehold.plans.parsing_sql import DEPARTURE_COLUMNS, WEATHER_COLUMNS
-from gatehold.plans.upkeep_sql import APPEND_STAGED_FLIGHTS
+from gatehold.plans.upkeep_sql import APPEND_STAGED_FLIGHTS, MERGE_LATE_DEPARTURES
 
 
 def _newest_files(columns: str, feed: str) -> str:
@@ -40,3 +41,5 @@ STREAM_FLIGHTS_WITH_WEATHER = joined(
     f"SELECT {DEPARTURE_COLUMNS} FROM ({STREAM_ACTUAL_FLIGHTS}) WHERE delay IS NOT NULL",
     LOAD_OBSERVED_WEATHER,
 )
+
+RETRAIN_ON_LOADS = airport_means(MERGE_LATE_DEPARTURES)

@@ -1,38 +1,31 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatehold.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
-def catch_up(
-    writer: DataStreamWriter, store: Warehouse, job: str, state_partitions: int | None = None
-) -> None:
-    """Process all that has landed since the job's checkpoint in the warehouse, then stop.
-
-    ``state_partitions`` sizes the state of a new stream; its checkpoint fixes that for good.
-    """
+def catch_up(writer: DataStreamWriter, store: Warehouse, job: str) -> None:
+    """Process all that has landed since the job's checkpoint in the warehouse, then stop."""
     checkpoint = f"{store.root}/checkpoints/{job}"
-    with _partitions(store.spark, state_partitions) if state_partitions else nullcontext():
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be restored at once."""
-    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+def session_for_state(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session whose new streams keep their state in so many partitions.
+
+    A stream's checkpoint fixes that number for good. Other queries of ``spark`` are not affected.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and not spark.conf.isModifiable(key):
+            continue
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

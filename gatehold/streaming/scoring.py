@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehold.models.training_set import TrainingSet
 from gatehold.models.trees import Boosting, TreeModel
-from gatehold.plans.steps import from_source, read_history
+from gatehold.plans.rescoring import boosted_model_path
+from gatehold.plans.steps import from_source
 from gatehold.runtime import local_rows
 from gatehold.schemas import DOUBLE, FLIGHT, TEXT, schema
 from gatehold.sources.inputs import Tables, read_table, stream_table
@@ -29,13 +29,9 @@ def stream_score_schedule(
     The first run fits the model and saves it with its code book; later runs only load it.
     """
     job, store = "stream_score_schedule", Warehouse(spark, warehouse)
-    if store.saved_model(job) is None:
-        data = TrainingSet(*read_history(spark, tables))
-        fitted = TreeModel.fit(data.train, data.codebook, settings)
-        if fitted is None:
-            return local_rows(spark, _PREDICTIONS)
-        store.save_model(job, fitted)
-    model = TreeModel.load(spark, store.saved_model(job)["path"])
+    if (path := boosted_model_path(store, tables, job, settings)) is None:
+        return local_rows(spark, _PREDICTIONS)
+    model = TreeModel.load(spark, path)
     predictions = store.table(STREAMED_PREDICTIONS).create()
 
     def apply(flights: DataFrame, number: int) -> None:

@@ -5,6 +5,7 @@ import pytest
 from gatehold.plans import baselines, loads, nightly, publishing, quality, upkeep
 from gatehold.sources import layouts
 from tests.building import (
+    Landing,
     answer,
     answer_line,
     at,
@@ -48,6 +49,50 @@ def test_a_refetch_replaces_only_its_own_flights(spark, landing, store):
     assert store.quarantine("load_actual_flights").read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "layout"),
+    [
+        (loads.stage_today_flights, "today", loads.staged_flights("today")),
+        (loads.stage_today_weather, "today", loads.staged_weather("today")),
+        (loads.load_actual_flights, "yesterday", layouts.DEPARTURES),
+        (loads.load_observed_weather, "yesterday", layouts.WEATHER),
+        (loads.roll_schedule, "tomorrow", layouts.SCHEDULE),
+        (loads.roll_forecast, "tomorrow", layouts.FORECAST),
+    ],
+)
+def test_loading_one_airport_keeps_the_others(spark, tmp_path, store, job, feed, layout):
+    for number, origin in enumerate(["AAA", "CCC", "AAA"]):
+        tables = Landing(tmp_path / str(number)).add(
+            listing_pages=[board(number, "X11", "GONE", feed=feed, origin=origin)],
+            flight_pages=[detail(number, "X11", feed=feed) | {"origin": origin}],
+            weather_payloads=[answer(number, answer_line(), "broken", feed=feed, origin=origin)],
+        )
+        job(spark, tables, store.root)
+    assert_same_rows(store.table(layout).read().select("origin"), [("AAA",), ("CCC",)])
+    rejects = store.quarantine(job.__name__).read().select("origin", "landing_id")
+    assert_same_rows(rejects, [("AAA", 2), ("CCC", 1)])
+
+
+def test_a_failed_retry_that_lands_alone_replaces_nothing(spark, tmp_path, store):
+    for number, lines in enumerate([[answer_line(temp=4)], []]):
+        tables = Landing(tmp_path / str(number)).add(weather_payloads=[answer(number, *lines)])
+        loads.load_observed_weather(spark, tables, store.root)
+    assert_same_rows(store.table(layouts.WEATHER).read().select("temp"), [(4,)])
+
+
+@pytest.mark.parametrize("job", [publishing.publish_predictions, upkeep.merge_late_departures])
+def test_earlier_rejects_outlive_later_runs_and_are_not_doubled(spark, tmp_path, store, job):
+    bad = Landing(tmp_path / "bad").add(
+        scored_flights=[score("boosted", 9)] * 2, staged_flights=[staged_file(1, "x", "y")]
+    )
+    good = Landing(tmp_path / "good").add(
+        scored_flights=[score("boosted", 9, 1.0)], staged_flights=[staged_file(2, staged_line())]
+    )
+    for tables in (bad, good, bad):
+        job(spark, tables, store.root)
+        assert store.quarantine(job.__name__).read().count() == 2
+
+
 def test_a_load_resumes_from_its_staged_files(spark, landing, store, stopping):
     tables = landing.add(weather_payloads=[answer(1, answer_line(temp=-3.5))])
     with stopping("warehouse/weather"):
@@ -106,9 +151,17 @@ def test_merging_rewrites_only_the_updated_days(spark, landing, store):
 
 def test_repair_keeps_the_fullest_version_and_quarantines_the_rest(spark, landing, store):
     sparse, full = observation(temp=9), observation(temp=1, dew=2)
-    tables = landing.add(weather=[sparse, sparse, full, observation(datetime=None)])
+    weather = [sparse, sparse, full, observation(datetime=None), observation(9)]
+    tables = landing.add(weather=weather, departures=[flight(delay=1)])
+    store.seeded(layouts.DEPARTURES, tables)
+    untouched = store.seeded(layouts.WEATHER, tables).parts(days={"2025-01-09"})
+    assert quality.weather_join_audit(spark, store.root).first().multiplied == 1
     repaired = upkeep.repair_weather_hours(spark, tables, store.root)
-    assert_same_rows(repaired.select("temp", "dew", "copies", "versions"), [(1, 2, 3, 2)])
+    assert_same_rows(repaired.select("temp", "dew", "copies", "versions"), [(1, 2, 3, 2), (None, None, 1, 1)])
+    assert quality.weather_join_audit(spark, store.root).first().multiplied == 0
+    assert store.table(layouts.WEATHER).parts(days={"2025-01-09"}) == untouched
+    again = upkeep.repair_weather_hours(spark, tables, store.root)
+    assert_same_rows(again.select("temp", "copies"), [(1, 1), (None, 1)])
     reasons = store.quarantine("repair_weather_hours").read().select("reject_reason")
     assert_same_rows(reasons, [("datetime",), ("other_version",)])
 
@@ -179,6 +232,6 @@ def test_the_cycle_can_be_stopped_and_started_again(spark, landing, store, stopp
     assert_matches_sql(nightly.daily_cycle(spark, tables, store.root), "daily_cycle", tables)
     assert store.table(layouts.METRIC_HISTORY).read().count() == 3
     sizes = [store.table(layout).read().count() for layout in layouts.STORED_INPUTS.values()]
-    assert sizes == [2, 2, 2, 2]
+    assert sizes == [2, 2, 2, 2, 0]
     reach = quality.load_freshness(spark, store.root).select("latest_actual", "latest_scheduled")
     assert_same_rows(reach, [(day(10), day(12))])

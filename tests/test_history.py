@@ -12,9 +12,9 @@ from tests.comparing import assert_same_rows
 FIRST_LOAD = "X1,5,BBB,07:59,3.0,2022-02-01"
 
 
-def csv_records(table) -> list[dict]:
-    """A table's records as another program would read them, file after file."""
-    paths = [path for part in table.parts() for path in Path(table.path, part.folder).glob("*.csv")]
+def csv_records(store, name: str) -> list[dict]:
+    """A folder's records as another program would read them, file after file."""
+    paths = Path(store.root, name).rglob("*.csv")
     return [row for path in sorted(paths) for row in csv.DictReader(path.read_text().splitlines())]
 
 
@@ -25,7 +25,7 @@ def test_cleaning_reports_duplicates_and_quarantines_each_bad_line(spark, landin
     for _ in range(2):
         history.clean_departure_history(spark, tables, store.root)
 
-    written = csv_records(store.table(history.DEPARTURE_HISTORY))
+    written = csv_records(store, "departure_history")
     assert [row["datetime"] for row in written] == ["2021-11-02 07:59:00"] * 2
     report = store.last_report("clean_departure_history")
     assert report == {"with_duplicates": 3, "without_duplicates": 2}
@@ -42,11 +42,19 @@ def test_the_cutoff_can_be_moved(spark, landing):
 
 def test_weather_history_is_written_in_time_order(spark, medium_tables, store):
     history.clean_weather_history(spark, medium_tables, store.root)
-    written = csv_records(store.table(history.WEATHER_HISTORY))
+    written = csv_records(store, "weather_history")
     moments = [(row["origin"], row["datetime"]) for row in written]
     assert moments and moments == sorted(moments)
 
 
+def test_a_days_csv_folder_holds_only_its_current_rows(spark, landing, store):
+    for payload_id, on, temp in [(1, 10, 5), (2, 11, 6), (3, 10, 7)]:
+        landed = answer(payload_id, answer_line(on, temp=temp), feed="today", on=on)
+        loads.stage_today_weather(spark, landing.add(weather_payloads=[landed]), store.root)
+    assert [row["temp"] for row in csv_records(store, "weather_today")] == ["7", "6"]
+    assert len(csv_records(store, "weather_today/day=2025-01-10")) == 1
+
+
 def test_backfills_leave_no_earlier_row(spark, landing, store):
     tables = landing.add(
         departures=[flight(delay=99)],
@@ -74,7 +82,7 @@ def test_first_load_survives_a_stop_and_happens_once(spark, landing, store, stop
         history.load_departures_if_empty(spark, tables, store.root)
     assert store.table(layouts.DEPARTURES).exists()
 
-    for loaded in (12, 0):
+    for loaded in ([12, 0], [0, 0]):
         assert history.load_departures_if_empty(spark, tables, store.root).count() == 12
         report = store.last_report("load_departures_if_empty")
         assert (report["loaded"], len(report["preview"])) == (loaded, 10)

@@ -8,13 +8,13 @@ from gatehold.models.search import Grid
 from gatehold.models.training_set import TrainingSet
 from gatehold.models.trees import Boosting, TreeModel
 from gatehold.operators.features import FEATURES
-from gatehold.plans import classifiers, nightly, regressions
+from gatehold.plans import classifiers, nightly, regressions, rescoring, tuning
 from gatehold.plans.steps import read_history, read_outlook
 from gatehold.schemas import FLIGHT
 from gatehold.sources import layouts
 from gatehold.streaming.scoring import stream_score_schedule
 from tests.awkward import AWKWARD_ROWS
-from tests.building import flight
+from tests.building import answer, answer_line, day, flight, observation
 from tests.comparing import assert_same_rows, run_sql, statement
 
 OUTCOME = [*FLIGHT.names, "delay"]
@@ -73,7 +73,7 @@ def test_boosting_beats_the_mean_and_scores_the_schedule(spark, medium_tables, s
     schedule = run_sql(statement("scoring_matrix"), medium_tables).select(FLIGHT.names)
     upcoming = scores.where("role = 'schedule' AND delay IS NULL AND prediction > -1")
     assert_same_rows(upcoming.select(FLIGHT.names), schedule)
-    assert store.table(regressions.BOOSTED_PREDICTIONS).read().count() == len(schedule)
+    assert spark.read.csv(f"{store.root}/boosted_predictions", header=True).count() == len(schedule)
     report = store.last_report("boosted_delay_forecast")
     assert report["short_whole_mae"] < report["mae"] < report["rmse"]
     assert report["importances"]["windspeed"] > report["importances"]["winddir"]
@@ -97,6 +97,82 @@ def test_a_saved_model_predicts_as_before(spark, small_tables, store):
     assert_same_rows(loaded.forecast(*outlook), model.forecast(*outlook))
 
 
+def test_depth_is_limited_only_by_the_rows_of_a_leaf(spark, medium_tables):
+    data = TrainingSet(*read_history(spark, medium_tables))
+    shallow, deep = (
+        TreeModel.fit(data.train, data.codebook, Boosting(1, depth, leaf_penalty=1)).ensemble
+        for depth in (10, 16)
+    )
+    assert deep.stages[0].totalNumNodes > 2 * shallow.stages[0].totalNumNodes
+    assert deep.stages[0].getMinWeightFractionPerNode() == 0
+
+
+def test_categories_stay_categories_on_five_rows(spark, landing):
+    hours = list(enumerate("ABCDE"))
+    tables = landing.add(
+        weather=[observation(on, hour, conditions=sky) for on in (1, 2) for hour, sky in hours],
+        departures=[flight(on, hour, 99 * (sky == "C")) for on in (1, 2) for hour, sky in hours],
+    )
+    # One split can set the middle code apart only if the codes have no order.
+    stump = Boosting(rounds=1, depth=1, leaf_penalty=0)
+    scores = regressions.boosted_delay_forecast(spark, tables, settings=stump)
+    assert_same_rows(scores.select("delay", "prediction"), [(0, 0.0)] * 4 + [(99, 99.0)])
+
+
+def test_a_night_is_replayed_again_when_its_history_changes(spark, landing, warehouse):
+    landing.add(departures=[flight(on, delay=on) for on in (2, 3)])
+    for late, counts in [([], (1, 1)), ([flight(1, delay=50)], (2, 1)), ([flight(3, 9, 0)], (2, 2))]:
+        tables = landing.add(departures=late)
+        nights = regressions.walk_forward_retrain(spark, tables, warehouse, days=1, settings=QUICK)
+        assert_same_rows(nights.select("train_rows", "validation_rows"), [counts])
+
+
+def test_only_shuffling_a_feature_that_matters_raises_the_error(spark, landing):
+    flights = [flight(on, delay=40 * (number % 2), flight=number % 2) for number in range(400) for on in (1, 2)]
+    ranked = tuning.feature_importance(spark, landing.add(departures=flights), settings=QUICK)
+    first, *others = ranked.orderBy("place").collect()
+    assert (first.feature, first.base_mse) == ("flight", pytest.approx(0))
+    assert first.importance == pytest.approx(np.log1p(40) ** 2 / 2, rel=0.3)
+    assert {row.feature for row in others} == set(FEATURES) - {"flight"}
+    assert [row.importance for row in others] == pytest.approx([0] * 21)
+
+
+def test_a_fresh_forecast_is_scored_without_the_history(spark, landing, store):
+    windy = {"feed": "tomorrow", "on": 3, "header": "datetime,windspeed"}
+    tables = landing.add(
+        departures=[flight(on, hour, 50 * hour) for on in (1, 2) for hour in (0, 1)] * 60,
+        weather=[observation(on, hour, windspeed=30 * hour) for on in (1, 2) for hour in (0, 1)],
+        departures_to_test=[flight(3, 0)],
+        weather_predict=[observation(3, 0, windspeed=0)] * 2,
+        weather_payloads=[answer(at, answer_line(3, 0, 30 * at), **windy) for at in (1, 0)],
+    )
+    regressions.boosted_delay_forecast(spark, tables, store.root, settings=QUICK)
+    names = ("departures_to_test", "weather_predict", "weather_payloads")
+    outlook = {name: f"{tables}/{name}.parquet" for name in names}
+    for _ in range(2):
+        scores = rescoring.rescore_on_new_forecast(spark, outlook, store.root)
+    expected = [("stored", 0.0), ("stored", 0.0), ("fresh", 50.0)]
+    assert_same_rows(scores.select("forecast", "prediction"), expected)
+    assert spark.read.csv(f"{store.root}/rescored/stored", header=True).count() == 2
+
+
+def test_the_search_winner_reaches_the_nightly_model(spark, small_tables, store, stopping, monkeypatch):
+    def tuned():
+        grid = Grid(learning_rates=(0.5,), depths=(1, 4), leaf_penalties=(2,))
+        return nightly.tuned_daily_refresh(spark, small_tables, store.root, grid=grid, rounds=2)
+
+    with stopping("upcoming_predictions"):
+        tuned()
+    monkeypatch.delattr(tuning, "search")
+    published = tuned()
+    expected = run_sql(statement("daily_refresh"), small_tables).select([*FLIGHT.names, "run_date"])
+    assert_same_rows(published.select(expected.column_names), expected)
+    settings = published.select("learning_rate", "depth", "leaf_penalty").distinct()
+    assert_same_rows(settings, [(0.5, 4, 2)])
+    assert 0 < published.first().validation_log_mse < 2
+    assert store.table(layouts.METRIC_HISTORY).read().count() == 3
+
+
 def test_a_seed_draws_the_same_distinct_points():
     drawn = Grid().draw(10, Boosting(seed=1))
     assert len(set(drawn)) == 10
@@ -106,7 +182,7 @@ def test_a_seed_draws_the_same_distinct_points():
 
 def test_search_marks_and_reports_the_best_trial(spark, medium_tables, store, train):
     grid = Grid(learning_rates=(0.5,), depths=(1, 5), leaf_penalties=(3,))
-    trials = regressions.boosted_parameter_search(spark, medium_tables, store.root, grid=grid)
+    trials = tuning.boosted_parameter_search(spark, medium_tables, store.root, grid=grid, rounds=3)
     assert_same_rows(trials.select("depth", "is_best"), [(1, False), (5, True)])
     report = store.last_report("boosted_parameter_search")
     assert report["depth"] == 5 and report["test_rmse"] < 0.85 * train.log_label.std()
@@ -151,7 +227,7 @@ def test_airport_models_equal_separate_ridge_fits(spark, medium_tables, store, t
         slopes = np.linalg.solve(z.T @ z + 100 * np.eye(len(FEATURES)), z.T @ label)
         expected = label.mean() + (np.stack(held_out.features) - centre) / scale @ slopes
         rows = found[found.origin == origin]
-        assert np.allclose(np.sort(rows.log_prediction), np.sort(expected).clip(0, np.log1p(1440)))
+        assert np.allclose(np.sort(rows.log_prediction), np.sort(expected))
         assert set(rows.train_rows) == {len(own)}
     assert store.table(regressions.AIRPORT_ERRORS).read().count() == found.origin.nunique()
 
@@ -192,16 +268,28 @@ def test_rules_flag_flights_that_are_late_far_more_often(spark, medium_tables):
     assert (rows.flagged == rows.rule.notna()).all()
     flown = rows[rows.role == "validation"]
     assert (flown.delay[flown.flagged] > 60).mean() > 3 * (flown.delay[~flown.flagged] > 60).mean()
+    assert (flown.delay[flown.flagged] > 60).mean() >= 0.25
+    assert flown.flagged[flown.delay > 60].mean() >= 0.25
 
 
-def test_repeated_unexplained_delays_become_an_aircraft_rule(spark, landing):
-    faulty = [flight(on, delay=100, flight=number) for on in range(1, 21) for number in (1, 2)]
-    sound = [flight(on, delay=5, flight=3) for on in range(1, 21)]
-    schedule = [flight(21, flight=1), flight(21, flight=3), flight(25, flight=2)]
-    tables = landing.add(departures=faulty + sound, departures_to_test=schedule)
-    scores = regressions.hybrid_rule_forecast(spark, tables).where("role = 'schedule'")
-    expected = [(1, "aircraft", 100.0), (2, None, 5.0), (3, None, 5.0)]
-    assert_same_rows(scores.select("flight", "rule", "prediction"), expected)
+def test_the_fault_threshold_is_learned_and_a_revised_report_counts(spark, landing, store):
+    def report(report_id, on, number, faults):
+        key = {"origin": "AAA", "carrier_code": "X1", "flight": number, "date": day(on)}
+        return {"report_id": report_id, **key, "open_faults": faults}
+
+    flown = [(on, number) for on in range(1, 21) for number in range(1, 7)]
+    reports = [report(10 * on + number, on, number, number) for on, number in flown]
+    tables = landing.add(
+        departures=[flight(on, delay=100 if at > 4 else 5, flight=at) for on, at in flown],
+        departures_to_test=[flight(21, flight=number) for number in (1, 2, 3)],
+        aircraft_condition=[*reports, report(1, 21, 1, 5), report(2, 21, 2, 9), report(3, 21, 2, 4)],
+    )
+    scores = regressions.hybrid_rule_forecast(spark, tables, store.root, settings=QUICK)
+    expected = [(1, "open_faults > 4.5", 100.0), (2, None, 5.0), (3, None, 5.0)]
+    upcoming = scores.where("role = 'schedule'")
+    assert_same_rows(upcoming.select("flight", "rule", "prediction"), expected)
+    (dropped,) = store.last_report("hybrid_rule_forecast")["dropped_rules"]
+    assert (dropped["condition"], dropped["flights"]) == ("open_faults <= 4.5", 76)
 
 
 def test_streamed_scores_equal_batch_scores_without_refitting(

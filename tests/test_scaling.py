@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehold.catalog import JOBS
-from gatehold.operators import shaping
+from gatehold.operators import pages, shaping
 from gatehold.operators.joins import match_actuals, weighted_history, with_weather
 from gatehold.operators.ranking import with_position
 from gatehold.operators.revisions import newest
 from gatehold.plans.steps import read_history
 from gatehold.runtime import checkpointed
 from gatehold.sources import layouts
+from gatehold.sources.inputs import read_tables
 from gatehold.sources.warehouse import Warehouse
-from tests.building import at, day, flight
+from tests.building import at, day, flight, observation
 from tests.comparing import assert_matches_sql
 
 
@@ -98,6 +99,35 @@ def test_a_large_code_book_is_not_broadcast(cluster, small_tables, monkeypatch,
     assert "Broadcast" not in plan_of(matrix, capsys)
 
 
+def test_no_html_is_shuffled(cluster, small_tables, capsys):
+    boards, details = read_tables(cluster, small_tables, "listing_pages", "flight_pages")
+    nodes = plan_of(pages.judge_links(boards, pages.newest_details(details)), capsys).split("\n\n")
+    exchanges = [node for node in nodes[1:] if ") Exchange" in node]
+    assert exchanges and not any("html" in node for node in exchanges)
+
+
+def test_a_long_gap_is_filled_by_several_tasks(spark, landing):
+    stray = observation(datetime=at(10, 8).replace(year=2075))
+    hours = JOBS["weather_coverage"](spark, landing.add(weather=[observation(), stray]))
+    sizes = [size for _, size in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize(("job", "scans"), [("training_matrix", 2), ("long_delay_two_stage", 3)])
+def test_the_history_is_scanned_few_times(spark, small_tables, job, scans):
+    departures, weather = read_history(spark, small_tables)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    tables = {"departures": departures.mapInArrow(counted, departures.schema), "weather": weather}
+    JOBS[job](spark, tables).toArrow()
+    assert read.value <= scans * departures.count()
+
+
 def test_scans_skip_unused_columns_and_days(spark, small_tables, capsys):
     plan = plan_of(JOBS["validation_delay_quantile"](spark, small_tables), capsys)
     assert "EqualTo(date,2025-01-16)" in plan
