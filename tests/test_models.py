@@ -76,7 +76,9 @@ def test_boosting_beats_the_mean_and_scores_the_schedule(spark, medium_tables, s
     assert spark.read.csv(f"{store.root}/boosted_predictions", header=True).count() == len(schedule)
     report = store.last_report("boosted_delay_forecast")
     assert report["short_whole_mae"] < report["mae"] < report["rmse"]
-    assert report["importances"]["windspeed"] > report["importances"]["winddir"]
+    # The speed and its flag carry the same signal, and the trees use either.
+    shares = report["importances"]
+    assert shares["windspeed"] + shares["winspeed_greater_17"] > 2 * shares["winddir"]
 
 
 def test_validation_delays_do_not_reach_the_fit(spark, small_tables):
