@@ -101,10 +101,28 @@ class Syncmers:
         return F.filter(indices(n_tokens - self.k + 1), is_closed)
 
 
-def with_fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add the ``anchors`` of every row's text and their printed form, ``fingerprint``."""
-    anchored = docs.withColumn("anchors", syncmers.anchors(F.col("text")))
-    return anchored.withColumn("fingerprint", as_fingerprint(F.col("anchors")))
+def with_fingerprints(
+    docs: DataFrame, syncmers: Syncmers = Syncmers(), prefix: str = ""
+) -> DataFrame:
+    """Add the ``anchors`` of every row's ``text`` and their printed form, ``fingerprint``.
+
+    All three names take the ``prefix``, so that a row can hold several texts.
+    """
+    anchors = f"{prefix}anchors"
+    anchored = docs.withColumn(anchors, syncmers.anchors(F.col(f"{prefix}text")))
+    return anchored.withColumn(f"{prefix}fingerprint", as_fingerprint(F.col(anchors)))
+
+
+def compared_with(docs: DataFrame, *others: str) -> DataFrame:
+    """Compare ``anchors`` with each ``<other>_anchors``: add ``near_`` and ``in_place_<other>``."""
+    measures = {"near": likeness, "in_place": share_in_place}
+    return docs.withColumns(
+        {
+            f"{name}_{other}": measure(F.col("anchors"), F.col(f"{other}_anchors"))
+            for name, measure in measures.items()
+            for other in others
+        }
+    )
 
 
 def as_fingerprint(anchors: Column) -> Column:
