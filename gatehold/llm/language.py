@@ -107,7 +107,8 @@ class LanguageFusion:
             return F.element_at(F.lit(list(model.languages)), at.cast("int"))
 
         speaks = F.array_max("text") > F.array_min("text")
-        vote = F.when(speaks, _normalized(F.col("text"))).otherwise(F.array_repeat(F.lit(0.0), size))
+        silence = F.array_repeat(F.lit(0.0), size)
+        vote = F.when(speaks, _normalized(F.col("text"))).otherwise(silence)
         evidence = stored(evidence.withColumn("vote", vote))
         joined = evidence.join(broadcast_if_small(_address_votes(evidence, size)), "host")
         # There is one row per language of the model.

@@ -33,9 +33,10 @@ class Level:
 
     def weight(self, path: Sequence[str]) -> Column:
         """The weight of the node that the columns ``path`` name."""
-        entries = (F.lit(part) for key, value in self.weights.items() for part in (key, float(value)))
+        entries = (F.lit(part) for entry in self.weights.items() for part in entry)
         weights = F.create_map(*entries).cast("map<string, double>")
-        found = (F.try_element_at(weights, key) for key in (F.concat_ws("/", *path), F.col(path[-1])))
+        keys = (F.concat_ws("/", *path), F.col(path[-1]))
+        found = (F.try_element_at(weights, key) for key in keys)
         return F.coalesce(*found, F.lit(float(self.default)))
 
 
@@ -82,13 +83,14 @@ class Mixture:
         readings = plan["epochs"] + F.when(place <= plan["last"], 1).otherwise(0)
         sized = plan.withField("size", size).withField("readings", readings)
         is_last = (F.col("epoch") == plan["epochs"]) & (place == plan["last"])
+        taken = F.when(is_last, plan["last_tokens"]).otherwise(plan["size"])
         return (
             docs.join(broadcast_if_small(plans), same_leaf)
             .where((readings > 0) & (size > 0))
             .withColumn(name, sized)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan["readings"] - 1)))
             .withColumn("draw", self._draw(F.col("epoch")))
-            .withColumn("tokens_taken", F.when(is_last, plan["last_tokens"]).otherwise(plan["size"]))
+            .withColumn("tokens_taken", taken)
             .drop(name)
         )
 
@@ -172,7 +174,7 @@ def word_count(text: Column) -> Column:
 
 
 def _share_out(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
-    """Turn the parent's ``budget`` into each node's: min(capacity, level * weight), in whole tokens.
+    """Give each node min(capacity, level * weight) of its parent's ``budget``, in whole tokens.
 
     If the first siblings by capacity per weight are full, the others share what is left. The
     right level is the highest that any such split gives.

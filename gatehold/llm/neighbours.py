@@ -21,6 +21,9 @@ from gatehold.llm.frames import one_row_per_id, stored
 from gatehold.llm.vector_scan import Block, nearest_centres, squared_distances
 from gatehold.llm.workers import Batches, map_batches
 
+_LISTED = "vec_id long, embedding array<double>, list int"
+_ROUTED = "query_id long, embedding array<double>, first_lists array<int>, later_lists array<int>"
+_BLOCKS = "list int, shard long, ids binary, vectors binary, columns array<binary>"
 _HITS = "query_id long, vec_id long, score double"
 _QUERIES_PER_BATCH = 2048
 _ROUTED_AT_ONCE = 512
@@ -82,7 +85,7 @@ class VectorIndex:
             }
             return pa.table({"list": rows["list"][:1], "shard": rows["shard"][:1], **packed})
 
-        listed = stored(map_batches(usable, assign, "vec_id long, embedding array<double>, list int"))
+        listed = stored(map_batches(usable, assign, _LISTED))
         counts = stored(listed.groupBy("list").count())
         list_sizes = np.zeros(len(centres), np.int64)
         for number, members in counts.collect():
@@ -90,8 +93,7 @@ class VectorIndex:
         shard = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") * size / block_numbers))
         # The counts are one row per list, and the sample bounds the lists.
         sharded = listed.join(F.broadcast(counts), "list").withColumn("shard", shard)
-        schema = "list int, shard long, ids binary, vectors binary, columns array<binary>"
-        blocks = sharded.groupBy("list", "shard").applyInArrow(as_block, schema)
+        blocks = sharded.groupBy("list", "shard").applyInArrow(as_block, _BLOCKS)
         n_probes = _probes_needed(trial, training, centres, target_recall)
         options = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
         return cls(centres, list_sizes, rotation, n_probes, stored(blocks, **options))
@@ -144,11 +146,11 @@ class VectorIndex:
                     splits = list(zip(orders, np.maximum(enough, n_probes // 8), strict=True))
                     first = pa.array([order[:split] for order, split in splits])
                     later = pa.array([order[split:n_probes] for order, split in splits], first.type)
-                    yield run.append_column("first_lists", first).append_column("later_lists", later)
+                    run = run.append_column("first_lists", first)
+                    yield run.append_column("later_lists", later)
 
         fitting = queries.where(F.size("embedding") == size).withColumnRenamed("vec_id", "query_id")
-        lists = "first_lists array<int>, later_lists array<int>"
-        return map_batches(fitting, route, f"query_id long, embedding array<double>, {lists}")
+        return map_batches(fitting, route, _ROUTED)
 
     def _scan(self, probes: DataFrame, k: int, epsilon: float, skip_own_id: bool) -> DataFrame:
         rotation = self.rotation

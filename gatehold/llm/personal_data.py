@@ -196,7 +196,7 @@ def redact(text: Column, spans: Column) -> Column:
     def between(characters: Column, start: Column, end: Column) -> Column:
         return F.when(start <= end, F.array_join(F.slice(characters, start + 1, end - start), ""))
 
-    # With starts and ends sorted apart, text is uncovered where the nth end precedes the next start.
+    # With starts and ends sorted apart, text is clear where the nth end precedes the next start.
     ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
     starts = F.concat(F.sort_array(spans["start"]), F.array(F.length(text)))
     clear = let(

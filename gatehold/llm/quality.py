@@ -131,8 +131,8 @@ class NaiveBayesSVM:
         features, labels, draws = self._sample(examples)
         signs, held = 2.0 * labels - 1, draws % self.calibrate_every == 0
         if len(set(labels[~held])) < 2:
-            only_bad = len(labels) > 0 and not labels.any()
-            return QualityModel(self.ngrams, ratios, np.zeros_like(ratios), -1.0 if only_bad else 1.0)
+            bias = -1.0 if len(labels) and not labels.any() else 1.0
+            return QualityModel(self.ngrams, ratios, np.zeros_like(ratios), bias)
 
         training = [features[at] for at in np.flatnonzero(~held)]
         weights, bias = self._descend(training, signs[~held], ratios)
@@ -222,7 +222,9 @@ def _logistic(value: np.ndarray | float) -> np.ndarray:
     return (1 + np.tanh(value / 2)) / 2
 
 
-def _fit_sigmoid(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _fit_sigmoid(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Platt scaling, drawn towards the prior so that a handful of examples cannot upset it."""
     inputs = np.column_stack([margins, np.ones(len(margins))])
     # Steps by a bound on the curvature never overshoot.

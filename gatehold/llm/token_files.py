@@ -18,7 +18,8 @@ from gatehold.llm.tokens import Vocabulary, ids_per_document, part_starts
 from gatehold.llm.workers import Batches, map_batches, runs_of, utf8
 
 _SEGMENTS = (
-    "part long, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, data binary"
+    "part long, offset long, n_tokens long, "
+    "doc_ids array<long>, doc_tokens array<long>, data binary"
 )
 _PARTS = "part long, part_tokens long, part_start long"
 _CONTAINER = {

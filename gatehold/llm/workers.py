@@ -76,8 +76,8 @@ def summed_counts(
         counts = np.zeros(shape, np.int64)
         for batch in batches:
             count(batch, counts)
-        flat = counts.ravel()
-        slices = {at: flat[at : at + _COUNTS_PER_ROW] for at in range(0, flat.size, _COUNTS_PER_ROW)}
+        starts = range(0, counts.size, _COUNTS_PER_ROW)
+        slices = {at: counts.ravel()[at : at + _COUNTS_PER_ROW] for at in starts}
         yield as_batch({at: piece for at, piece in slices.items() if piece.any()})
 
     def add_up(batches: Batches) -> Batches:

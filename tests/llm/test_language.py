@@ -14,7 +14,8 @@ LETTERS = {"de": "abcdefä", "en": "defghij", "fr": "hijklmé"}
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(1, 3000, letters), lang) for lang, letters in LETTERS.items()]
-    return TextModel.fit(frame(spark, [*rows, (None, "en"), ("x", None)], "text string, lang string"))
+    rows += [(None, "en"), ("x", None)]
+    return TextModel.fit(frame(spark, rows, "text string, lang string"))
 
 
 def page(lang=None, declared=None, count=40):

@@ -55,13 +55,15 @@ def test_epochs_zero_weights_and_rounding(spark):
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(0)
-    paths = [("web", "en", "hot")] * 20 + [("web", "en", "b"), ("web", None, "b"), ("art", "de", None)]
+    paths = [("web", "en", "hot")] * 20
+    paths += [("web", "en", "b"), ("web", None, "b"), ("art", "de", None)]
     rows = [(at, *draw.choice(paths), draw.randint(1, 50)) for at in range(900)]
     docs, mixture = frame(spark, rows, SCHEMA), Mixture(LEVELS, 12_001, max_epochs=3, seed=7)
 
     expected = []
     for leaf in mixture.budgets(docs, F.col("size")).collect():
-        own, left = [row for row in rows if tuple(x or "" for x in row[1:4]) == leaf[:3]], leaf.budget
+        own = [row for row in rows if tuple(name or "" for name in row[1:4]) == leaf[:3]]
+        left = leaf.budget
         for epoch in range(3):
             for place, row in sorted((draw_of(7, epoch, row[0]), row) for row in own):
                 if left > 0:
@@ -74,7 +76,7 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, monkeypatch, broad
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None, None), (2, "", "a"), (3, "w " * 100_000, "a"), (4, "x y", "b"), (4, "x y", "b")]
+    rows = [(1, None, None), (2, "", "a"), (3, "w " * 100_000, "a"), *[(4, "x y", "b")] * 2]
     schema = "doc_id long, text string, source string, plan int, epoch int"
     docs = frame(spark, [(*row, 8, 9) for row in [*rows, (None, "z", "b")]], schema)
     mixture, tokens = Mixture([Level("source")], max_epochs=1), word_count(F.col("text"))

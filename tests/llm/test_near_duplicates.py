@@ -56,7 +56,8 @@ def test_groups_equal_brute_force(spark, monkeypatch, percent, broadcast_bytes):
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, small_tables):
     docs = queries.read_corpus_table(spark, small_tables, "documents").select("doc_id", "text")
-    assert by_id(queries.near_duplicate_groups(spark, small_tables)) == brute_force(docs.collect(), 85)
+    found = by_id(queries.near_duplicate_groups(spark, small_tables))
+    assert found == brute_force(docs.collect(), 85)
 
 
 def test_the_threshold_is_inclusive_and_odd_rows_are_settled(spark):

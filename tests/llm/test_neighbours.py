@@ -20,7 +20,8 @@ def distance(a, b):
 def brute_force(vectors, query_ids, k=10):
     rows = []
     for query in query_ids:
-        others = ((distance(vectors[query], it), key) for key, it in vectors.items() if key != query)
+        asked = vectors[query]
+        others = ((distance(asked, it), key) for key, it in vectors.items() if key != query)
         rows += [(query, at, key, score) for at, (score, key) in enumerate(sorted(others)[:k], 1)]
     return rows
 

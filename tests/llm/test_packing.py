@@ -26,7 +26,7 @@ def brute_force(rows, vocabulary, length):
 
 
 def test_pieces_equal_a_sequential_cut(spark, vocabulary, many_partitions):
-    rows = [(None, "nameless"), (1, None), (2, ""), (3, prose(0, 20_000)), (4, "again"), (4, "again")]
+    rows = [(None, "nameless"), (1, None), (2, ""), (3, prose(0, 20_000)), *[(4, "again")] * 2]
     rows += [(at, prose(at, at)) for at in range(5, 90)]
     docs = frame(spark, [(*row, -1) for row in rows], "doc_id long, text string, offset int")
     pieces = pack(docs, vocabulary, 96, order_by=["doc_id"]).orderBy("sequence_id", "offset")

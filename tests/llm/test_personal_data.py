@@ -45,8 +45,9 @@ def spans_in(spark, *texts):
 
 
 def test_the_job_equals_plain_matching(spark, tmp_path):
-    parts = ["a@b.c", "_d@e.f", "@", ".", "-", " ", "  ", "+", "+49 (30) 1234-567", "1.2.3.4", "256"]
-    parts += ["0000000000007", "4111 1111 1111 1111", "4111111111111112", "9", "😀é", "\n", "x", ")"]
+    parts = ["a@b.c", "_d@e.f", "@", ".", "-", " ", "  ", "+", "+49 (30) 1234-567", "1.2.3.4"]
+    parts += ["0000000000007", "4111 1111 1111 1111", "4111111111111112"]
+    parts += ["256", "9", "😀é", "\n", "x", ")"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)]
     rows = list(enumerate([*texts, None, "", "a@b.c 😀 " * 700]))
@@ -98,5 +99,5 @@ def test_redaction_with_overlaps_odd_rows_and_a_clashing_column(spark):
     rows = [(1, "😀 me@10.0.0.1 or a@b.c", 0)] * 2 + [(None, None, 0), (2, "clean", None)]
     result = find_personal_data(frame(spark, rows, "doc_id long, text string, spans int"))
     texts = [row.redacted_text for row in result.orderBy("doc_id").collect()]
-    assert texts == [None, "😀 [REDACTED] or [REDACTED]", "😀 [REDACTED] or [REDACTED]", "clean"]
+    assert texts == [None, *["😀 [REDACTED] or [REDACTED]"] * 2, "clean"]
     assert find_personal_data(frame(spark, [])).collect() == []

@@ -57,7 +57,8 @@ def test_the_descent_reaches_the_hinge_loss_minimum():
     fitted = np.append(*svm._descend([np.flatnonzero(row) for row in present], signs, ratios))
 
     def loss(point):
-        return point @ point / 2 + np.maximum(0, 1 - signs * (inputs @ point[:-1] + point[-1])).sum()
+        margins = signs * (inputs @ point[:-1] + point[-1])
+        return point @ point / 2 + np.maximum(0, 1 - margins).sum()
 
     assert all(loss(fitted) <= loss(fitted + step) for step in random.normal(0, 0.01, (500, 13)))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gatehold.llm.syncmers import CHARACTERS, Syncmers, as_anchors, likeness, with_fingerprints
-from tests.llm.corpora import by_id, frame, prose, runs_python, words
+from tests.llm.corpora import frame, prose, runs_python, words
 
 
 def run_hash(tokens):
@@ -26,7 +26,8 @@ def brute_force(tokens, k, s):
 
 
 def anchored_pairs(spark, pairs):
-    rows = frame(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, a string, b string")
+    numbered = [(at, *pair) for at, pair in enumerate(pairs)]
+    rows = frame(spark, numbered, "at int, a string, b string")
     return rows.withColumns({side: Syncmers().anchors(F.col(side)) for side in "ab"})
 
 

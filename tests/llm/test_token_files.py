@@ -31,8 +31,9 @@ def memoized_ids(vocabulary, texts):
 
 
 def awkward_texts():
-    parts = [" ", " ", "\n", "\n", "\t", "\r", "\xa0", "\x85", " ", "　", "\x1c", "́"]
-    parts += ["word", "Σ", "İ", "'s", "'", "12", "!", "é", "😀", "漢", "<|endoftext|>", "<", "\x00"]
+    parts = [" ", " ", "\n", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\x00", ".", ","]
+    parts += ["\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}"]
+    parts += ["word", "Σ", "İ", "'s", "'", "12", "!", "é", "😀", "漢", "<|endoftext|>", "<"]
     draw = random.Random(0)
     return ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(6000)]
 
