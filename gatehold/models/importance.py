@@ -15,7 +15,8 @@ def permuted_errors(model: TreeModel, test: DataFrame, seed: int) -> tuple[float
     The rows are put in a random circle, and each borrows the feature from the next one. That is a
     permutation of all rows at the cost of one join, and the 23 variants are scored in one pass.
     """
-    circle = with_position(test.select("log_label", "features", F.rand(seed).alias("draw")), ["draw"])
+    drawn = test.select("log_label", "features", F.rand(seed).alias("draw"))
+    circle = with_position(drawn, ["draw"])
     before = F.pmod(F.col("position") - 1, F.lit(circle.count())).alias("position")
     paired = circle.join(circle.select(before, F.col("features").alias("borrowed")), "position")
 

@@ -14,7 +14,7 @@ class Holdout:
 
     That day and the span of its scheduled hours are looked up once and then used as literals, so
     work on the validation day scans neither the other flights nor the other weather. A caller
-    that has the ``days`` in order, each with its ``first_hour`` and ``last_hour``, saves the lookup.
+    that has the ``days`` in order, with their ``first_hour`` and ``last_hour``, saves the lookup.
     """
 
     def __init__(

@@ -17,7 +17,7 @@ class Folder:
     """A location reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.spark, self.path = spark, str(path).rstrip("/")
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())

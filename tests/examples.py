@@ -104,7 +104,7 @@ EXAMPLES = {
         [("flat", 2, 12.5, 12.5**0.5, 3.5, (3 / 11 + 4) / 2), ("forest", 1, 0.0, 0.0, 0.0, 0.0)],
     ),
     "short_delay_errors": Example(
-        {"scored_flights": [score("m", 1, p, delay=d) for p, d in [(2.9, 2), (-0.9, 0), (0.0, 60)]]},
+        {"scored_flights": [score("m", 1, p, delay=d) for p, d in [(2.9, 2), (-0.9, 0), (0, 60)]]},
         "*",
         [("m", 2, 0.9, 0.9, 0.0, 0.0)],
     ),
@@ -120,7 +120,9 @@ EXAMPLES = {
         "*",
         [("flat", day(9), 1, 1, 4.0, 3.0, True), ("forest", day(9), 1, 0, 0.0, None, False)],
     ),
-    "model_leaderboard": Example(_SCORES, "model mae place", [("forest", 0.0, 1), ("flat", 3.5, 2)]),
+    "model_leaderboard": Example(
+        _SCORES, "model mae place", [("forest", 0.0, 1), ("flat", 3.5, 2)]
+    ),
     "classifier_metrics": Example(_PROBABILITIES, "*", [("balanced", 0.6, 1, 1, 2, 1, 2 / 3, 0.6)]),
     "threshold_sweep": Example(
         _PROBABILITIES,
@@ -183,7 +185,9 @@ EXAMPLES = {
         _HISTORY, "features[0] features[3]", [(0, 0), (0, 0), (2, 1), (2, 2)]
     ),
     "unseen_categories": Example(_HISTORY, "*", [("carrier_code", "Z9", 2, 1)]),
-    "class_balance": Example(_HISTORY, "*", [("airport", "AAA", 4, 2, 0.5), ("all", "*", 4, 2, 0.5)]),
+    "class_balance": Example(
+        _HISTORY, "*", [("airport", "AAA", 4, 2, 0.5), ("all", "*", 4, 2, 0.5)]
+    ),
     "undersample_majority": Example(
         {"departures": [flight(1, 9, 1), flight(1, 7, 2), flight(2, 8, 61), flight(3, 8, 99)]},
         "delay",

@@ -39,7 +39,9 @@ def forbid_day(monkeypatch):
     return forbid
 
 
-def test_the_mean_takes_late_days_corrections_and_weather(spark, landing, store, history, forbid_day):
+def test_the_mean_takes_late_days_corrections_and_weather(
+    spark, landing, store, history, forbid_day
+):
     baselines.mean_retrain(spark, store.root, store.root)
     landing.add(
         staged_flights=[staged_file(1, staged_line(2, delay=50), staged_line(5))],
@@ -121,7 +123,9 @@ def test_a_warehouse_table_is_refused_as_a_stream(spark, store, history):
         stream_mean_state(spark, store.root)
 
 
-def test_scoring_reuses_the_code_book_while_it_is_current(spark, landing, history, warehouse, monkeypatch):
+def test_scoring_reuses_the_code_book_while_it_is_current(
+    spark, landing, history, warehouse, monkeypatch
+):
     features.category_codes(spark, history, warehouse)
     with monkeypatch.context() as patch:
         patch.delattr(features, "read_history")

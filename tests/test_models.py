@@ -123,14 +123,15 @@ def test_categories_stay_categories_on_five_rows(spark, landing):
 
 def test_a_night_is_replayed_again_when_its_history_changes(spark, landing, warehouse):
     landing.add(departures=[flight(on, delay=on) for on in (2, 3)])
-    for late, counts in [([], (1, 1)), ([flight(1, delay=50)], (2, 1)), ([flight(3, 9, 0)], (2, 2))]:
+    steps = [([], (1, 1)), ([flight(1, delay=50)], (2, 1)), ([flight(3, 9, 0)], (2, 2))]
+    for late, counts in steps:
         tables = landing.add(departures=late)
         nights = regressions.walk_forward_retrain(spark, tables, warehouse, days=1, settings=QUICK)
         assert_same_rows(nights.select("train_rows", "validation_rows"), [counts])
 
 
 def test_only_shuffling_a_feature_that_matters_raises_the_error(spark, landing):
-    flights = [flight(on, delay=40 * (number % 2), flight=number % 2) for number in range(400) for on in (1, 2)]
+    flights = [flight(on, delay=40 * at, flight=at) for at in (0, 1) for on in (1, 2)] * 200
     ranked = tuning.feature_importance(spark, landing.add(departures=flights), settings=QUICK)
     first, *others = ranked.orderBy("place").collect()
     assert (first.feature, first.base_mse) == ("flight", pytest.approx(0))
@@ -158,7 +159,9 @@ def test_a_fresh_forecast_is_scored_without_the_history(spark, landing, store):
     assert spark.read.csv(f"{store.root}/rescored/stored", header=True).count() == 2
 
 
-def test_the_search_winner_reaches_the_nightly_model(spark, small_tables, store, stopping, monkeypatch):
+def test_the_search_winner_reaches_the_nightly_model(
+    spark, small_tables, store, stopping, monkeypatch
+):
     def tuned():
         grid = Grid(learning_rates=(0.5,), depths=(1, 4), leaf_penalties=(2,))
         return nightly.tuned_daily_refresh(spark, small_tables, store.root, grid=grid, rounds=2)
@@ -281,10 +284,11 @@ def test_the_fault_threshold_is_learned_and_a_revised_report_counts(spark, landi
 
     flown = [(on, number) for on in range(1, 21) for number in range(1, 7)]
     reports = [report(10 * on + number, on, number, number) for on, number in flown]
+    reports += [report(1, 21, 1, 5), report(2, 21, 2, 9), report(3, 21, 2, 4)]
     tables = landing.add(
         departures=[flight(on, delay=100 if at > 4 else 5, flight=at) for on, at in flown],
         departures_to_test=[flight(21, flight=number) for number in (1, 2, 3)],
-        aircraft_condition=[*reports, report(1, 21, 1, 5), report(2, 21, 2, 9), report(3, 21, 2, 4)],
+        aircraft_condition=reports,
     )
     scores = regressions.hybrid_rule_forecast(spark, tables, store.root, settings=QUICK)
     expected = [(1, "open_faults > 4.5", 100.0), (2, None, 5.0), (3, None, 5.0)]

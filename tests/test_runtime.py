@@ -11,6 +11,7 @@ from gatehold.functions import markup
 from gatehold.models import per_airport
 from gatehold.plans.nightly import daily_refresh
 from gatehold.runtime import CHECKPOINT_SETTING, scratch_folder
+from gatehold.streaming.runner import session_for_state
 
 
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
@@ -25,6 +26,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_stream_sizes_its_state_in_a_session_of_its_own(spark):
+    caller, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    own = session_for_state(caller, 3)
+    assert (own.conf.get(setting), caller.conf.get(setting)) == ("3", spark.conf.get(setting))
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         daily_refresh(spark, str(tmp_path / "absent"))

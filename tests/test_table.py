@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gatehold.runtime import local_rows
 from gatehold.schemas import DATE, INT, TEXT, schema
-from gatehold.sources.folder import ConcurrentWriteError
+from gatehold.sources.exports import export
+from gatehold.sources.folder import ConcurrentWriteError, Journal
 from gatehold.sources.table import Layout, RowCountError
 from tests.building import day
 from tests.comparing import assert_same_rows
@@ -73,6 +74,22 @@ def test_an_overtaken_writer_fails(store, table):
         table.write(table.read())
 
 
+def test_the_current_entry_is_found_at_any_age(spark, warehouse):
+    journal = Journal(spark, warehouse)
+    for number in range(20):
+        assert journal.last_number() == number
+        journal.add({})
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine/notes.txt").write_text("keep")
+    layout = Layout("mine", schema(id=INT), format="csv")
+    with pytest.raises(FileExistsError):
+        export(spark.range(1), str(tmp_path), layout)
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep"
+
+
 def test_csv_keeps_any_text(spark, store):
     chance = random.Random(2)
     texts = ["".join(chance.choices(' a,"\\\r\n\t#é\x00\ufeff', k=5)) for _ in range(2000)]
