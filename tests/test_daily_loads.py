@@ -157,7 +157,8 @@ def test_repair_keeps_the_fullest_version_and_quarantines_the_rest(spark, landin
     untouched = store.seeded(layouts.WEATHER, tables).parts(days={"2025-01-09"})
     assert quality.weather_join_audit(spark, store.root).first().multiplied == 1
     repaired = upkeep.repair_weather_hours(spark, tables, store.root)
-    assert_same_rows(repaired.select("temp", "dew", "copies", "versions"), [(1, 2, 3, 2), (None, None, 1, 1)])
+    shown = repaired.select("temp", "dew", "copies", "versions")
+    assert_same_rows(shown, [(1, 2, 3, 2), (None, None, 1, 1)])
     assert quality.weather_join_audit(spark, store.root).first().multiplied == 0
     assert store.table(layouts.WEATHER).parts(days={"2025-01-09"}) == untouched
     again = upkeep.repair_weather_hours(spark, tables, store.root)
