@@ -1,7 +1,8 @@
-"""All jobs by name. A job is a public function whose first parameters are spark and tables."""
+"""All jobs by name. A job is a public function that needs only spark and tables."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,12 +48,23 @@ _MODULES = (
     scoring,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "tables"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that these modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and _required(member) == ["spark", "tables"]
+    }
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+JOBS = jobs_in(*_MODULES)

@@ -29,13 +29,13 @@ _READERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then show the start of its result or write all of it."""
-    parsed = vars(_parser().parse_args(argv)).items()
+    parsed = vars(_parser(jobs).parse_args(argv)).items()
     given = {name: tuple(value) if isinstance(value, list) else value for name, value in parsed}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gatehold").setLevel(logging.INFO)
-    job = JOBS[given["job"]]
+    job = jobs[given["job"]]
     options = {}
     for parameter in _options(job):
         if dataclasses.is_dataclass(parameter.default):
@@ -50,10 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gatehold", description="Run a flight-delay job.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gatehold", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("tables", help="the folder of input tables")
