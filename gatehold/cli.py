@@ -55,7 +55,8 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        summary = about.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("tables", help="the folder of input tables")
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
