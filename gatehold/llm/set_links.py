@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehold.llm.frames import broadcast_if_small, stored
+from gatehold.llm.frames import stored
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -40,7 +40,7 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.max_by("component_id", "holders").alias("largest"),
         F.count("*").alias("components"),
     )
-    contested = broadcast_if_small(stored(summary.where("components > 1").drop("components")))
+    contested = stored(summary.where("components > 1").drop("components"))
 
     from_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     left, size = F.col("left"), F.col("size")
