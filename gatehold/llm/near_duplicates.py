@@ -6,7 +6,8 @@ Indyk, SODA 2006; Christiani, SISAP 2019). A half key that no other document has
 a collision, so most documents never form a table key at all.
 
 No bucket is capped, and none is expanded into its pairs. Members are verified against their
-bucket's leader. Where that leaves them in several components, an exact filter finds the rest.
+bucket's leader. Where a leader's followers end up in several components, an exact filter finds the
+links between them.
 """
 
 import math
@@ -16,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -79,7 +80,7 @@ class TensoredMinHash:
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.first("half_keys").alias("half_keys"))
         )
-        components = self._components(self._bucket_members(firsts), texts)
+        components = self._components(stored(self._followers(firsts)), texts)
         by_set = with_component(firsts, components).select("digest", "component_id")
         component = F.coalesce("component_id", "doc_id")
         return signed.join(by_set, "digest", "left").select(
@@ -117,47 +118,50 @@ class TensoredMinHash:
         schema = "doc_id long, digest binary, n_shingles long, half_keys array<long>"
         return map_batches(texts, sign, schema)
 
-    def _bucket_members(self, signed: DataFrame) -> DataFrame:
-        """``bucket``, its ``size``, its leader as ``other_id``, and each other member."""
+    def _followers(self, signed: DataFrame) -> DataFrame:
+        """Each ``doc_id`` with the leader, ``other_id``, of every table bucket that it is in."""
+        halves = self._shared_halves(signed)
+        # Whoever leads both half keys leads their bucket, so a family of copies needs few keys.
+        evident = F.array_intersect("lefts.other_id", "rights.other_id")
+        unsure = F.filter("rights", lambda right: right["other_id"] != F.col("left.other_id"))
+        entries = (
+            halves.withColumn("left", F.explode("lefts"))
+            .withColumn("right", F.explode(unsure))
+            .select(F.xxhash64("left.key", "right.key").alias("key"), "doc_id", "weight")
+        )
+        found = entries.join(_leaders(entries), "key").select("doc_id", "other_id")
+        pairs = found.union(halves.select("doc_id", F.explode(evident)))
+        return pairs.where("doc_id != other_id").distinct()
+
+    def _shared_halves(self, signed: DataFrame) -> DataFrame:
+        """Per document: the half keys that others have too, with their leaders, by collection."""
         halves = signed.select("doc_id", F.posexplode("half_keys").alias("slot", "key"))
         popular = stored(halves.groupBy("key").count().where("count > 1"))
-        is_left = F.col("slot") < self.collection_size
         # The text that a family was copied from has the most popular keys, and links most of it.
-        weight = F.sum("count") + F.xxhash64("doc_id") / 2.0**64
-        shared = stored(
-            halves.join(broadcast_if_small(popular), "key")
-            .groupBy("doc_id")
+        weight = F.sum("count").over(Window.partitionBy("doc_id")) + F.xxhash64("doc_id") / 2.0**64
+        shared = stored(halves.join(popular, "key").withColumn("weight", weight))
+        half, is_left = F.struct("key", "other_id"), F.col("slot") < self.collection_size
+        return stored(
+            shared.join(_leaders(shared), "key")
+            .groupBy("doc_id", "weight")
             .agg(
-                F.collect_list(F.when(is_left, F.col("key"))).alias("lefts"),
-                F.collect_list(F.when(~is_left, F.col("key"))).alias("rights"),
-                weight.alias("weight"),
+                F.collect_list(F.when(is_left, half)).alias("lefts"),
+                F.collect_list(F.when(~is_left, half)).alias("rights"),
             )
             .where("size(lefts) > 0 and size(rights) > 0")
         )
-        entries = (
-            spread(shared, "doc_id")
-            .withColumn("left", F.explode("lefts"))
-            .withColumn("right", F.explode("rights"))
-            .select(F.xxhash64("left", "right").alias("bucket"), "doc_id", "weight")
-        )
-        buckets = entries.groupBy("bucket").agg(
-            F.max_by("doc_id", "weight").alias("other_id"), F.count("*").alias("size")
-        )
-        members = entries.drop("weight").join(stored(buckets.where("size > 1")), "bucket")
-        return stored(members.where("doc_id != other_id"))
 
-    def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _components(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
-        pairs = stored(members.select("doc_id", "other_id").distinct())
         involved = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
         sets = stored(self._sets(texts.join(broadcast_if_small(involved), "doc_id", "semi")))
         components = connected_components(verified(pairs, sets, threshold))
 
-        placed = with_component(members.where("size > 2"), broadcast_if_small(components))
+        placed = stored(with_component(pairs, components))
         is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
-        mixed = placed.groupBy("bucket").agg(is_mixed).where("is_mixed")
+        mixed = stored(placed.groupBy("other_id").agg(is_mixed).where("is_mixed"))
         unsettled = stored(
-            placed.join(mixed, "bucket", "semi").select("doc_id", "component_id").distinct()
+            placed.join(mixed, "other_id", "semi").select("doc_id", "component_id").distinct()
         )
         if unsettled.isEmpty():
             return components
@@ -176,3 +180,10 @@ class TensoredMinHash:
                     yield pa.record_batch({"doc_id": run["doc_id"], "shingles": shingles})
 
         return map_batches(texts, shingle, "doc_id long, shingles array<long>")
+
+
+def _leaders(entries: DataFrame) -> DataFrame:
+    """For each ``key`` that several documents have, the weightiest of them as ``other_id``."""
+    leader = F.max_by("doc_id", "weight").alias("other_id")
+    keys = entries.groupBy("key").agg(leader, F.count("*").alias("size"))
+    return stored(keys.where("size > 1").drop("size"))
