@@ -69,29 +69,26 @@ class Mixture:
 
         ``draw`` is the document's seeded place in that epoch; ties go by ``doc_id``. A leaf's last
         document is returned whole, and only its ``tokens_taken`` falls short of ``tokens``. A
-        document whose count is null or not positive is never taken. Null and repeated ids are
-        settled by ``one_row_per_id``. No documents give no rows.
+        null or negative count is 0. Null and repeated ids are settled by ``one_row_per_id``. No
+        documents give no rows.
         """
         docs = one_row_per_id(docs, content="doc_id")
         sizes = stored(self._sizes(docs, tokens))
-        name = unused_name(docs, "plan")
-        plans = stored(self._plans(sizes).select(F.struct("*").alias(name)))
-        plan, size = F.col(name), tokens.cast("long")
+        name, size = unused_name(docs, "plan"), unused_name(docs, "size")
+        plans, plan = stored(self._plans(sizes).select(F.struct("*").alias(name))), F.col(name)
         same_leaf = [plan[key] == node for key, node in zip(self._path, self._nodes(), strict=True)]
 
         place = F.struct(self._draw(plan["epochs"]).alias("draw"), F.col("doc_id"))
         readings = plan["epochs"] + F.when(place <= plan["last"], 1).otherwise(0)
-        sized = plan.withField("size", size).withField("readings", readings)
         is_last = (F.col("epoch") == plan["epochs"]) & (place == plan["last"])
-        taken = F.when(is_last, plan["last_tokens"]).otherwise(plan["size"])
         return (
             docs.join(broadcast_if_small(plans), same_leaf)
-            .where((readings > 0) & (size > 0))
-            .withColumn(name, sized)
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan["readings"] - 1)))
+            .where(readings > 0)
+            .withColumn(size, _counted(tokens))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), readings - 1)))
             .withColumn("draw", self._draw(F.col("epoch")))
-            .withColumn("tokens_taken", taken)
-            .drop(name)
+            .withColumn("tokens_taken", F.when(is_last, plan["last_tokens"]).otherwise(F.col(size)))
+            .drop(name, size)
         )
 
     @property
@@ -106,8 +103,8 @@ class Mixture:
         return F.xxhash64(*(part.cast("long") for part in parts))
 
     def _sizes(self, docs: DataFrame, tokens: Column) -> DataFrame:
-        size = F.greatest(tokens.cast("long"), F.lit(0))
-        return docs.select(*self._nodes(), "doc_id", size).toDF(*self._path, "doc_id", "size")
+        sizes = docs.select(*self._nodes(), "doc_id", _counted(tokens))
+        return sizes.toDF(*self._path, "doc_id", "size")
 
     def _leaves(self, sizes: DataFrame) -> DataFrame:
         """Budgets from the root down. These tables have one row per node, not per document."""
@@ -173,6 +170,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
+def _counted(tokens: Column) -> Column:
+    return F.greatest(tokens.cast("long"), F.lit(0))
+
+
 def _share_out(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
     """Give each node min(capacity, level * weight) of its parent's ``budget``, in whole tokens.
 
