@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.llm.frames import stored
 from gatehold.llm.hashing import combined, distinct, run_hashes, word_hashes
 from gatehold.llm.workers import Batches, map_batches, ship_library, summed_counts, utf8
 
@@ -126,6 +127,7 @@ class NaiveBayesSVM:
             F.col("label").cast("int"),
             F.xxhash64(F.lit(self.seed), utf8("text")).alias("draw"),
         )
+        examples = stored(examples)
         held_back = F.pmod("draw", F.lit(self.calibrate_every)) == 0
         ratios, class_sizes = self._ratios(examples.where(~held_back))
         features, labels, draws = self._sample(examples)
