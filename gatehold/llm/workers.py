@@ -39,8 +39,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # An idle worker would otherwise hold on to the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def utf8(text: str | Column) -> Column:
