@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
 
 
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gatehold", description="Run a job on a folder of tables.")
+    parser = argparse.ArgumentParser(prog="gatehold", description="Run a job on some tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
