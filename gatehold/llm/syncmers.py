@@ -44,7 +44,7 @@ class Syncmers:
 
         def choose(tokens: Column) -> Column:
             def run_at(at: Column, length: int) -> Column:
-                return F.xxhash64(F.slice(tokens, at + 1, length))
+                return F.xxhash64(tokens[at], *(tokens[at + more] for more in range(1, length)))
 
             count = F.size(tokens)
             inner = F.transform(indices(count - self.s + 1), lambda at: run_at(at, self.s))
@@ -92,13 +92,14 @@ class Syncmers:
         return passages.select("pair.*", "left_start", "right_start", "n_tokens", "n_anchors")
 
     def _closed(self, inner: Column, n_tokens: Column) -> Column:
-        last = self.k - self.s
-
-        def is_closed(at: Column) -> Column:
-            least = F.array_min(F.slice(inner, at + 1, last + 1))
-            return F.least(inner[at], inner[at + last]) == least
-
-        return F.filter(indices(n_tokens - self.k + 1), is_closed)
+        """The starts of the closed syncmers. Minima over ever wider windows take log(k) passes."""
+        width, span, least = self.k - self.s + 1, 1, inner
+        while span < width:
+            step = min(span, width - span)
+            least, span = _least_with_later(least, step), span + step
+        closed = F.zip_with(least, _least_with_later(inner, width - 1), lambda a, b: a == b)
+        starts = indices(n_tokens - self.k + 1)
+        return let(closed, lambda flags: F.filter(starts, lambda at: flags[at]))
 
 
 def with_fingerprints(
@@ -152,6 +153,14 @@ def share_in_place(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(common, F.size(left)), F.lit(1.0))
 
 
+def _least_with_later(values: Column, step: int) -> Column:
+    def paired(bound: Column) -> Column:
+        later = F.slice(bound, step + 1, F.size(bound))
+        return F.zip_with(bound, later, lambda a, b: F.least(a, b))
+
+    return let(values, paired)
+
+
 def _anchor(position: Column, hashed: Column) -> Column:
     return F.shiftleft(position.cast("long"), _HASH_BITS).bitwiseOR(_hash_of(hashed))
 
