@@ -21,8 +21,7 @@ from gatehold.llm.frames import one_row_per_id, stored
 from gatehold.llm.vector_scan import Block, nearest_centres, squared_distances
 from gatehold.llm.workers import Batches, map_batches
 
-_LISTED = "vec_id long, embedding array<double>, list int"
-_ROUTED = "query_id long, embedding array<double>, first_lists array<int>, later_lists array<int>"
+_ROUTES = "first_lists array<int>, later_lists array<int>"
 _BLOCKS = "list int, shard long, ids binary, vectors binary, columns array<binary>"
 _HITS = "query_id long, vec_id long, score double"
 _QUERIES_PER_BATCH = 2048
@@ -78,14 +77,11 @@ class VectorIndex:
         def as_block(rows: pa.Table) -> pa.Table:
             given = _matrix(rows["embedding"], size)
             columns = np.split(given @ rotation, range(column_width, size, column_width), axis=1)
-            packed = {
-                "ids": [rows["vec_id"].to_numpy().tobytes()],
-                "vectors": [given.tobytes()],
-                "columns": [[column.tobytes() for column in columns]],
-            }
+            block = Block(rows["vec_id"].to_numpy(), given, columns)
+            packed = {name: [value] for name, value in block.packed().items()}
             return pa.table({"list": rows["list"][:1], "shard": rows["shard"][:1], **packed})
 
-        listed = stored(map_batches(usable, assign, _LISTED))
+        listed = stored(map_batches(usable, assign, f"{usable.schema.toDDL()}, list int"))
         counts = stored(listed.groupBy("list").count())
         list_sizes = np.zeros(len(centres), np.int64)
         for number, members in counts.collect():
@@ -150,23 +146,18 @@ class VectorIndex:
                     yield run.append_column("later_lists", later)
 
         fitting = queries.where(F.size("embedding") == size).withColumnRenamed("vec_id", "query_id")
-        return map_batches(fitting, route, _ROUTED)
+        return map_batches(fitting, route, f"{fitting.schema.toDDL()}, {_ROUTES}")
 
     def _scan(self, probes: DataFrame, k: int, epsilon: float, skip_own_id: bool) -> DataFrame:
         rotation = self.rotation
 
         def scan(asking: pa.Table, held: pa.Table) -> pa.Table:
-            ids = np.frombuffer(held["ids"][0].as_py(), np.int64)
-            vectors, *columns = (
-                np.frombuffer(numbers).reshape(len(ids), -1)
-                for numbers in (held["vectors"][0].as_py(), *held["columns"][0].as_py())
-            )
+            block = Block.unpack(**held.select(["ids", "vectors", "columns"]).to_pylist()[0])
             query_ids, radii = asking["query_id"].to_numpy(), asking["radius"].to_numpy()
             queries = _matrix(asking["embedding"], len(rotation))
             own_ids = query_ids if skip_own_id else None
-            block = Block(ids, vectors, columns)
             runs = block.nearest(queries, queries @ rotation, own_ids, radii, k, epsilon)
-            nothing = (ids[:0], ids[:0], np.empty(0))
+            nothing = (block.ids[:0], block.ids[:0], np.empty(0))
             asker, found, scores = map(np.concatenate, zip(nothing, *runs, strict=True))
             return pa.table({"query_id": query_ids[asker], "vec_id": found, "score": scores})
 
@@ -187,7 +178,10 @@ class VectorIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Single precision is kept for storing and shuffling; tasks widen it before they compute."""
+    [(_, given)] = vectors.select("embedding").dtypes
+    embedding = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+    typed = vectors.select(F.col("vec_id").cast("long"), embedding)
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     unique = one_row_per_id(typed, "vec_id", "embedding")
     return unique.where(finite & F.exists("embedding", lambda x: x != 0))

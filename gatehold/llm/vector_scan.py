@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _NUMBERS_AT_ONCE = 1 << 21
-# Rounding in the rotation must not push out a candidate that ties with the radius.
-_SLACK = 1e-12
+# Rotated coordinates are stored in single precision, which moves a squared distance by less than
+# 2e-7 of the two squared norms. That must not push out a candidate that ties with the radius.
+_SLACK = 5e-7
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,33 @@ class Block:
     vectors: np.ndarray
     columns: Sequence[np.ndarray]
 
+    def packed(self) -> dict[str, bytes | list[bytes]]:
+        """The fields as bytes. The vectors lose nothing; the columns, which only test, are rounded.
+
+        Columns are relative to the greatest coordinate, so that none overflows single precision.
+        """
+        with np.errstate(over="ignore"):
+            narrow = self.vectors.astype(np.float32)
+        scale = np.abs(self.vectors).max()
+        return {
+            "ids": self.ids.tobytes(),
+            "vectors": (narrow if (narrow == self.vectors).all() else self.vectors).tobytes(),
+            "columns": [(column / scale).astype(np.float32).tobytes() for column in self.columns],
+        }
+
+    @classmethod
+    def unpack(cls, ids: bytes, vectors: bytes, columns: Sequence[bytes]) -> "Block":
+        """The block that was ``packed``, in double precision."""
+        members = np.frombuffer(ids, np.int64)
+
+        def matrix(numbers: bytes, kind: type) -> np.ndarray:
+            return np.frombuffer(numbers, kind).astype(np.float64).reshape(len(members), -1)
+
+        is_narrow = len(vectors) == sum(map(len, columns))
+        given = matrix(vectors, np.float32 if is_narrow else np.float64)
+        scale = np.abs(given).max()
+        return cls(members, given, [matrix(column, np.float32) * scale for column in columns])
+
     def nearest(
         self,
         queries: np.ndarray,

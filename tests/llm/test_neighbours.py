@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from gatehold.llm import neighbours, queries
 from gatehold.llm.neighbours import VectorIndex
@@ -67,6 +68,27 @@ def test_far_candidates_are_abandoned_before_their_last_columns_are_read():
     assert touched[0] < 100 and touched[-1] == 1
 
 
+@pytest.mark.parametrize(("kind", "size"), [(np.float32, 8), (np.float64, 12)])
+def test_a_block_keeps_its_vectors_exactly_in_the_fewest_bytes(kind, size):
+    points = np.random.default_rng(0).normal(size=(50, 8)).astype(kind).astype(np.float64)
+    packed = Block(np.arange(50), points, np.split(points, 2, axis=1)).packed()
+    assert len(packed["vectors"]) + sum(map(len, packed["columns"])) == size * points.size
+    assert (Block.unpack(**packed).vectors == points).all()
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1.0, 1e100])
+@pytest.mark.parametrize("spread", [1e-9, 1e-6, 1e-3, 1.0])
+def test_rounded_columns_lose_no_neighbour_and_no_tie(scale, spread):
+    random = np.random.default_rng(0)
+    points = scale * (random.normal(size=32) + spread * random.integers(2, size=(200, 32)))
+    rotated = points @ np.linalg.qr(random.normal(size=(32, 32)))[0]
+    block = Block.unpack(**Block(np.arange(200), points, np.split(rotated, 2, axis=1)).packed())
+    truth = brute_force(dict(enumerate(points.tolist())), range(20))
+    radii = np.array([score for _, rank, _, score in truth if rank == 10])
+    [found] = block.nearest(points[:20], rotated[:20], np.arange(20), radii, 10, math.inf)
+    assert list(zip(*found, strict=True)) == [(query, key, score) for query, _, key, score in truth]
+
+
 def test_odd_vectors_take_no_part(spark):
     good = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [3e38, 3e38]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
