@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.numbers import looks_numeric
-from gatehold.operators.joins import dated, labelled, rows_per_hour, with_weather
+from gatehold.operators.joins import dated, join_on_hour, labelled, rows_per_hour
 from gatehold.operators.rejects import REASON
 from gatehold.operators.revisions import FLIGHT_KEY
 from gatehold.operators.weather_files import numeric_texts
@@ -98,7 +98,7 @@ def weather_match_counts(departures: DataFrame, weather: DataFrame) -> DataFrame
     hours = dated(labelled(departures)).groupBy("origin", "date", "datetime_round").count()
     flights, matches = F.col("count"), F.coalesce("matches", F.lit(0))
     return (
-        with_weather(hours, rows_per_hour(weather))
+        join_on_hour(hours, rows_per_hour(weather))
         .groupBy("origin", "date")
         .agg(
             F.sum(flights).alias("flights"),

@@ -1,7 +1,7 @@
 """Flights meet weather on airport and scheduled hour.
 
 Weather grows with the number of airports, so no side is forced into a broadcast. Spark decides by
-measured size, and splits a hot hour when it has to shuffle.
+measured size, and splits an hour with very many flights when it has to shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from gatehold.functions.delays import clipped
 from gatehold.operators.shaping import as_lookup, measured_lookup
 
+# An hour with more weather rows than this is not left to one task.
+CROWDED_HOUR_ROWS = 10_000
+_HOUR = ["origin", "datetime"]
+
 
 def labelled(departures: DataFrame) -> DataFrame:
     """The departures whose delay is known."""
@@ -21,14 +25,31 @@ def dated(rows: DataFrame) -> DataFrame:
 
 
 def with_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each flight with every weather row of its hour, or once with nulls if there is none."""
-    hours = weather.withColumnRenamed("origin", "_origin")
-    return flights.join(hours, _same_hour(), "left").drop("_origin")
+    """Each flight with every weather row of its hour, or once with nulls if there is none.
+
+    Spark cannot split the right side of a left join. But the flights of a crowded hour are sure
+    to find weather, so they take an inner join, which leaves that hour's rows in many tasks.
+    """
+    crowded = rows_per_hour(weather).where(F.col("matches") > CROWDED_HOUR_ROWS).dropna()
+    if crowded.isEmpty():
+        return join_on_hour(flights, weather)
+    lookup = measured_lookup(crowded)
+    affected = measured_lookup(join_on_hour(flights, lookup, "left_semi"))
+    # In the left join, one row stands for each crowded hour and marks the flights to leave out.
+    marked = weather.join(lookup, _HOUR, "left_anti").unionByName(crowded, allowMissingColumns=True)
+    others = join_on_hour(flights, as_lookup(marked)).where(F.isnull("matches")).drop("matches")
+    return join_on_hour(affected, weather, "inner").unionByName(others)
+
+
+def join_on_hour(flights: DataFrame, hours: DataFrame, how: str = "left") -> DataFrame:
+    """The plain join of flights with rows that have an ``origin`` and a ``datetime``."""
+    hours = hours.withColumnRenamed("origin", "_origin")
+    return flights.join(hours, _same_hour(), how).drop("_origin")
 
 
 def rows_per_hour(weather: DataFrame) -> DataFrame:
     """The number of weather rows that a flight ``matches`` in each airport and hour."""
-    return weather.groupBy("origin", "datetime").agg(F.count("*").alias("matches"))
+    return weather.groupBy(_HOUR).agg(F.count("*").alias("matches"))
 
 
 def repeated_hours(weather: DataFrame) -> DataFrame:
@@ -43,7 +64,7 @@ def weighted_history(departures: DataFrame, weather: DataFrame) -> DataFrame:
     need no reading can so agree with the training rows without multiplying any, and only the
     few repeated hours take part in the join.
     """
-    flights = with_weather(dated(labelled(departures)), repeated_hours(weather))
+    flights = join_on_hour(dated(labelled(departures)), repeated_hours(weather))
     return flights.withColumns(
         {"delay": clipped(F.col("delay")), "weight": F.coalesce("matches", F.lit(1))}
     ).drop("datetime", "matches")

@@ -1,10 +1,12 @@
 """Plans and fallbacks that only matter on large data, provoked here by tiny size limits."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from gatehold.catalog import JOBS
-from gatehold.operators import pages, shaping
+from gatehold.operators import joins, pages, shaping
 from gatehold.operators.joins import match_actuals, weighted_history, with_weather
 from gatehold.operators.ranking import with_position
 from gatehold.operators.revisions import newest
@@ -65,6 +67,27 @@ def test_a_hot_key_is_split(hot_history, monkeypatch, capsys, join):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, shaping.BROADCAST_BYTES])
+def test_a_hot_weather_hour_is_split(cluster, landing, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(shaping, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "CROWDED_HOUR_ROWS", 100)
+    hours = [at(10, 8), at(10, 8), at(10, 9), None]
+    tables = landing.add(
+        departures=[flight(10, datetime_round=hour) for hour in [*hours, at(10, 10)]],
+        weather=[observation(datetime=hour) for hour in hours],
+    )
+    flights, weather = read_history(cluster, tables)
+    copies = F.when(F.hour("datetime") == 9, 2).otherwise(1000)
+    repeated = weather.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    weather = checkpointed(repeated.repartition(8, "copy").drop("copy"))
+
+    joined = with_weather(flights, weather).withColumn("task", F.spark_partition_id()).collect()
+    expected = joins.join_on_hour(flights, weather).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, expected))
+    assert len(joined) == 2 * 2000 + 2 + 1 + 1
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
+
+
 def test_a_hot_day_is_written_by_several_tasks(cluster, hot_history, warehouse):
     busy = {"departures": hot_history[0].where(F.col("date") == day(16))}
     table = Warehouse(cluster, warehouse).seeded(layouts.DEPARTURES, busy)
