@@ -88,6 +88,13 @@ def test_a_hot_weather_hour_is_split(cluster, landing, monkeypatch, broadcast_by
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
 
 
+@pytest.mark.parametrize("job", ["join_hourly_weather", "category_codes"])
+def test_crowded_hours_change_no_result(spark, small_tables, monkeypatch, job):
+    monkeypatch.setattr(joins, "CROWDED_HOUR_ROWS", 1)
+    assert not joins.repeated_hours(read_history(spark, small_tables)[1]).isEmpty()
+    assert_matches_sql(JOBS[job](spark, small_tables), job, small_tables)
+
+
 def test_a_hot_day_is_written_by_several_tasks(cluster, hot_history, warehouse):
     busy = {"departures": hot_history[0].where(F.col("date") == day(16))}
     table = Warehouse(cluster, warehouse).seeded(layouts.DEPARTURES, busy)
