@@ -2,6 +2,7 @@
 
 import pytest
 
+from gatehold.operators import weather_files
 from gatehold.plans import baselines, loads, nightly, publishing, quality, upkeep
 from gatehold.sources import layouts
 from tests.building import (
@@ -73,6 +74,23 @@ def test_loading_one_airport_keeps_the_others(spark, tmp_path, store, job, feed,
     assert_same_rows(rejects, [("AAA", 2), ("CCC", 1)])
 
 
+def test_a_retry_parses_no_unrelated_airport_again(spark, landing, store, monkeypatch):
+    answers = [answer(1, answer_line(temp=1)), answer(2, answer_line(temp=2), "x", origin="CCC")]
+    loads.load_observed_weather(spark, landing.add(weather_payloads=answers), store.root)
+    parse, parsed = weather_files.payload_weather, set()
+
+    def watched(payloads):
+        parsed.update(row.origin for row in payloads.collect())
+        return parse(payloads)
+
+    monkeypatch.setattr(weather_files, "payload_weather", watched)
+    tables = landing.add(weather_payloads=[answer(3, answer_line(temp=3))])
+    loaded = loads.load_observed_weather(spark, tables, store.root)
+    assert parsed == {"AAA"}
+    assert_same_rows(loaded.select("origin", "temp"), [("AAA", 3), ("CCC", 2)])
+    assert_same_rows(store.quarantine("load_observed_weather").read().select("landing_id"), [(2,)])
+
+
 def test_a_failed_retry_that_lands_alone_replaces_nothing(spark, tmp_path, store):
     for number, lines in enumerate([[answer_line(temp=4)], []]):
         tables = Landing(tmp_path / str(number)).add(weather_payloads=[answer(number, *lines)])
