@@ -14,18 +14,21 @@ from gatehold.llm.arrays import indices, let
 from gatehold.llm.frames import broadcast_if_small, one_row_per_id, stored, unused_name
 from gatehold.llm.suffix_array import SuffixArray
 
+_CLOSING_BRACKETS = r"^[)\]}]++[;,]?\z"
+
 
 @dataclass(frozen=True)
 class LineDedup:
     """A repeated run counts if it has ``min_lines`` lines or ``min_chars`` characters.
 
-    So a short line that merely recurs, such as a closing brace or a greeting, is left alone. The
+    By default one line is enough, however short or rare. A line that only closes brackets belongs
+    to the text around it and adds no characters, so it goes only as part of a longer run. The
     copy that starts first, by ``doc_id`` and then line, stays. Null and empty texts have no
     lines, texts of any length count whole, and ``one_row_per_id`` settles null and repeated ids.
     """
 
     min_lines: int = 2
-    min_chars: int = 200
+    min_chars: int = 1
 
     def __post_init__(self):
         if self.min_lines < 1:
@@ -86,7 +89,7 @@ class LineDedup:
         def describe(lines: Column, line: Column, at: Column) -> Column:
             enough, chars = F.lit(1), F.lit(0)
             for ahead in range(self.min_lines - 1):
-                chars += F.coalesce(F.length(F.get(lines, at + ahead)), F.lit(0))
+                chars += _counted_chars(lines, at + ahead)
                 enough += (chars < self.min_chars).cast("int")
             return F.struct(
                 at.alias("position"),
@@ -99,6 +102,12 @@ class LineDedup:
         return let(filled, lambda all: F.transform(all, lambda line, at: describe(all, line, at)))
 
 
+def _counted_chars(lines: Column, at: Column) -> Column:
+    line = F.get(lines, at)
+    closes = line.rlike(_CLOSING_BRACKETS) & (F.size(lines) > 1)
+    return F.when(line.isNull() | closes, 0).otherwise(F.length(line))
+
+
 def _stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
