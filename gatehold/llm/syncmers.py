@@ -4,8 +4,11 @@ A k-mer is a run of ``k`` tokens. It is a closed syncmer if the least of its inn
 tokens, by hash, is its first or its last. That depends on the k-mer alone, so a passage has the
 same anchors wherever it stands, and any ``2k - s - 1`` tokens in a row hold at least one.
 
-An anchor is one long: its position in tokens, then 32 bits of the k-mer's hash. Every text is
-handled alone and whole, so equal texts have equal anchors. A null or blank text has none.
+Every text is led by ``k - 1`` empty tokens, so a k-mer ends at each of its own. The first of these
+is always closed, so one rule serves texts of any length, down to a single token.
+
+An anchor is one long: the position of the k-mer's last token, then 32 bits of its hash. Every text
+is handled alone and whole, so equal texts have equal anchors. A null or blank text has none.
 """
 
 from collections.abc import Sequence
@@ -27,8 +30,8 @@ _HASH_BITS = 32
 class Syncmers:
     """Which k-mers are anchors: about 2 in ``k - s + 1``. ``token`` matches one token."""
 
-    k: int = 8
-    s: int = 2
+    k: int = 3
+    s: int = 1
     token: str = WORDS
 
     def __post_init__(self):
@@ -36,11 +39,7 @@ class Syncmers:
             raise ValueError("s must be positive and less than k")
 
     def anchors(self, text: Column) -> Column:
-        """The anchors of a text. A tie for the least inner run counts if an edge is among it.
-
-        A text too short to be sure of a syncmer is also anchored at each of its tokens, so that
-        short texts can be compared with one another.
-        """
+        """The anchors of a text. A tie for the least inner run counts if an edge is among it."""
 
         def choose(tokens: Column) -> Column:
             def run_at(at: Column, length: int) -> Column:
@@ -49,13 +48,11 @@ class Syncmers:
             count = F.size(tokens)
             inner = F.transform(indices(count - self.s + 1), lambda at: run_at(at, self.s))
             starts = let(inner, lambda bound: self._closed(bound, count))
-            chosen = F.transform(starts, lambda at: _anchor(at, run_at(at, self.k)))
-            each = F.transform(tokens, lambda token, at: _anchor(at, token))
-            short = count < 2 * self.k - self.s - 1
-            return F.concat(chosen, F.when(short, each).otherwise(F.array()))
+            return F.transform(starts, lambda at: _anchor(at, run_at(at, self.k)))
 
         found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.token), 0)
-        return let(F.transform(found, lambda token: F.xxhash64(token)), choose)
+        led = F.concat(F.array_repeat(F.lit(""), self.k - 1), found)
+        return let(F.transform(led, lambda token: F.xxhash64(token)), choose)
 
     def shared_passages(
         self, pairs: DataFrame, keys: Sequence[str], left: str, right: str
@@ -83,10 +80,11 @@ class Syncmers:
         numbered = matches.withColumn("apart", apart).withColumn(
             "passage", F.count_if("apart").over(along)
         )
+        start = F.greatest(F.min("at") - self.k + 1, F.lit(0))
         passages = numbered.groupBy("pair", "shift", "passage").agg(
-            F.min("at").alias("left_start"),
-            (F.min("at") + F.col("shift")).alias("right_start"),
-            (F.max("at") - F.min("at") + self.k).alias("n_tokens"),
+            start.alias("left_start"),
+            (start + F.col("shift")).alias("right_start"),
+            (F.max("at") - start + 1).alias("n_tokens"),
             F.count("*").alias("n_anchors"),
         )
         return passages.select("pair.*", "left_start", "right_start", "n_tokens", "n_anchors")

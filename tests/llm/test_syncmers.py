@@ -17,7 +17,7 @@ def run_hash(tokens):
 
 
 def brute_force(tokens, k, s):
-    anchors = []
+    anchors, tokens = [], [""] * (k - 1) + tokens
     for at in range(len(tokens) - k + 1):
         inner = [run_hash(tokens[start : start + s]) for start in range(at, at + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
@@ -50,7 +50,23 @@ def test_likeness_follows_the_shared_part(spark):
     pairs += [(text[:6], text[:4] + other[:2])]
     rows = anchored_pairs(spark, [(" ".join(a), " ".join(b)) for a, b in pairs]).orderBy("at")
     found = [row[0] for row in rows.select(likeness(F.col("a"), F.col("b"))).collect()]
-    assert found == [1, pytest.approx(0.5, abs=0.05), 0, 1, 0, 0.5]
+    left, right = (set(brute_force(side, Syncmers.k, Syncmers.s)) for side in pairs[-1])
+    assert found == [1, pytest.approx(0.5, abs=0.05), 0, 1, 0, 2 / 3]
+    assert found[-1] == len(left & right) / len(left | right)
+
+
+def test_a_text_is_like_its_edit_at_every_length(spark):
+    texts = [words(count, count) for count in range(2, 41)]
+    pairs = [(text, text[: len(text) * 2 // 3] + words(0, 2)) for text in texts]
+    pairs += [(text, words(0, 9) + text[-4:]) for text in texts[2:]]
+    rows = anchored_pairs(spark, [(" ".join(a), " ".join(b)) for a, b in pairs])
+    assert rows.where(likeness(F.col("a"), F.col("b")) == 0).select("at").collect() == []
+
+
+def test_a_shared_opening_is_no_longer_than_the_texts(spark):
+    rows = anchored_pairs(spark, [("one", "one"), ("one two", "one three"), ("one", "two")])
+    found = sorted(Syncmers().shared_passages(rows, ["at"], "a", "b").collect())
+    assert found == [(0, 0, 0, 1, 1), (1, 0, 0, 1, 1)]
 
 
 def test_a_moved_passage_is_found_at_both_places(spark):
