@@ -26,9 +26,15 @@ _BUCKET_BITS = 16
 _MAX_LANGUAGES = 256
 _TRIGRAMS_AT_ONCE = 1 << 16
 _ADDRESS_LEVELS = ("suffix", "domain", "host")
-# Markup that holds no text, and elements whose text is not the page's own.
+_NAME_END = r"(?![^\s/>])"
+# Markup that holds no text. Left open, it runs to the end of the page.
+_NOT_TEXT = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
+_UP_TO_SAME_NAME = rf"(?:[^<]++|<(?!/?\1{_NAME_END}))*+"
+# Closed elements whose text is not the page's own, with those of their name directly inside, then
+# any other tag or entity. An element without an end tag of its own loses only its start tag.
 _NOT_CONTENT = (
-    r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
+    rf"(?i)<(nav|footer|aside){_NAME_END}{_UP_TO_SAME_NAME}"
+    rf"(?:<\1{_UP_TO_SAME_NAME}</\1\s*>{_UP_TO_SAME_NAME})*+</\1\s*>"
     r"|<[/!?a-z][^<>]*+>|&#?\w{1,8};"
 )
 _DECLARATIONS = (
@@ -164,11 +170,12 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
 
     host = F.rtrim(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("."))
     declared = (F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS)
+    content = F.regexp_replace(F.regexp_replace("html", _NOT_TEXT, " "), _NOT_CONTENT, " ")
     parts = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(host, F.lit("")).alias("host"),
         F.lower(F.coalesce(*declared)).alias("declared_lang"),
-        utf8(F.regexp_replace("html", _NOT_CONTENT, " ")).alias("text"),
+        utf8(content).alias("text"),
     )
     schema = "page_id long, host string, declared_lang string, text array<double>"
     return map_batches(parts, weigh, schema)

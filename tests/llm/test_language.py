@@ -48,6 +48,22 @@ def test_each_kind_of_evidence_decides_where_stronger_ones_are_silent(spark, mod
     assert found[0].confidence > 0.99 > found[4].confidence
 
 
+def test_unclosed_and_custom_tags_hide_no_text(spark, model):
+    german, french = prose(2, 40, LETTERS["de"]), prose(3, 500, LETTERS["fr"])
+    names = ["nav", "FOOTER", "aside class='side'", "nav-bar", "script-box", "style-box"]
+    pages = [f"<{name}><p>{german}</p>" for name in names] + [
+        f"<nav-bar>{german}</nav-bar><nav>{french}</nav>",
+        f"<nav>{german}<nav>{french}</NAV >",
+        f"<nav>{german}<!-- </nav> --><script>'</nav>'</script>",
+        f"<aside>{french}<aside>{french}</aside>{french}</aside>{german}",
+        f"<footer>{'<b>lmé</b> ' * 50_000}</footer>{german}<style>{french}",
+        "<nav>" * 50_000 + german,
+    ]
+    rows = [(at, None, html) for at, html in enumerate(pages)]
+    found = by_id(LanguageFusion().identify(frame(spark, rows, PAGES), model), "page_id")
+    assert [found[at].text_lang for at in range(len(pages))] == ["de"] * len(pages)
+
+
 def test_the_prior_is_smoothed_down_the_address(spark, model):
     rows = [(1, "http://a.b.de/", page("de")), (2, "http://a.b.de/", "")]
     share = 1 / 3
