@@ -7,20 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gatehold.runtime import scratch_folder
+from gatehold.runtime import stored as stored
 
 _log = logging.getLogger(__name__)
 
 BROADCAST_BYTES = 32 << 20
 
 
-def stored(rows: DataFrame, **options: str) -> DataFrame:
-    """``rows`` computed once into a Parquet table in the shared folder, and read from there."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else joins shuffle it.
 

@@ -1,40 +1,18 @@
 """Running NumPy code on Arrow batches inside Spark tasks."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehold.runtime import scratch_folder
-from gatehold.sources.folder import Folder
+from gatehold.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
 _COUNTS_PER_ROW = 4096
-_supplied = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let tasks import this library where it is not installed; done once per application."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _supplied or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for source in package.rglob("*.py"):
-            sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.publish_bytes(name, archive.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
-    _supplied.add(context)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
