@@ -1,33 +1,60 @@
 """How much a fitted model relies on each feature, measured by permuting it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.models.ensembles import as_trees
+from gatehold.models.splits import descend, leaf_of
 from gatehold.models.trees import TreeModel
 from gatehold.operators.features import FEATURES
-from gatehold.operators.ranking import with_position
-from gatehold.runtime import spread
+from gatehold.shipping import ship_library
 
 
 def permuted_errors(model: TreeModel, test: DataFrame, seed: int) -> tuple[float, dict[str, float]]:
     """The mean squared error of the log label, as it is and with each feature permuted alone.
 
-    The rows are put in a random circle, and each borrows the feature from the next one. That is a
-    permutation of all rows at the cost of one join, and the 23 variants are scored in one pass.
+    All rows are put in random order and cut into circles, in which each borrows the feature from
+    the next one. That is a permutation of all rows at the cost of one shuffle. A row goes down a
+    tree again only if its way tested the feature and the borrowed value is another.
     """
-    drawn = test.select("log_label", "features", F.rand(seed).alias("draw"))
-    circle = with_position(drawn, ["draw"])
-    before = F.pmod(F.col("position") - 1, F.lit(circle.count())).alias("position")
-    paired = circle.join(circle.select(before, F.col("features").alias("borrowed")), "position")
-
-    def value(own: Column, index: Column) -> Column:
-        return F.when(index == F.col("variant"), F.col("borrowed")[index]).otherwise(own)
-
-    variants = (
-        spread(paired, "position")
-        .withColumn("variant", F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1))))
-        .withColumn("features", F.transform("features", value))
-    )
-    error = F.avg((F.col("log_label") - F.col("log_prediction")) ** 2)
-    errors = dict(model.predict(variants).groupBy("variant").agg(error).collect())
-    return errors[-1], {name: errors[index] for index, name in enumerate(FEATURES)}
+    spark = test.sparkSession
+    ship_library(spark)
+    inputs = [FEATURES.index(name) for name in model.inputs]
+    trees = spark.sparkContext.broadcast(as_trees(spark, model.ensemble.stages[0], inputs))
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tested = [_tested_above(tree.nodes) for tree in trees.value]
+        sums, rows = np.zeros(len(FEATURES) + 1), 0
+        for batch in batches:
+            own = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
+            borrowed = np.roll(own, -1, axis=0)
+            differing = (borrowed != own) @ (1 << np.arange(len(FEATURES)))
+            miss, change = batch["log_label"].to_numpy(), np.zeros((len(sums), len(own)))
+            for (nodes, weight), on_way in zip(trees.value, tested):
+                values, leaf = weight * nodes["value"], leaf_of(nodes, own)
+                miss, doubtful = miss - values[leaf], on_way[leaf] & differing
+                for feature in range(len(FEATURES)):
+                    if len(at := np.flatnonzero(doubtful & (1 << feature) > 0)):
+                        mixed = own.take(at, axis=0)
+                        mixed[:, feature] = borrowed[at, feature]
+                        change[feature][at] += values[leaf_of(nodes, mixed)] - values[leaf[at]]
+            sums, rows = sums + ((miss - change) ** 2).sum(axis=1), rows + len(own)
+        yield pa.record_batch({"variant": range(len(sums)), "sum": sums, "n": [rows] * len(sums)})
+
+    shuffled = test.select("log_label", "features").orderBy(F.rand(seed))
+    summed = shuffled.mapInArrow(squared_errors, "variant long, sum double, n long")
+    errors = dict(summed.groupBy("variant").agg(F.sum("sum") / F.sum("n")).collect())
+    return errors[len(FEATURES)], {name: errors[index] for index, name in enumerate(FEATURES)}
+
+
+def _tested_above(nodes: np.ndarray) -> np.ndarray:
+    """For each node, a bit for every feature that is tested on the way to it."""
+    bits, inner = np.zeros(len(nodes), np.int64), nodes["left"] != np.arange(len(nodes))
+    left, own = nodes["left"][inner], 1 << nodes["feature"][inner]
+    for _ in range(nodes["depth"].max()):
+        bits[left] = bits[left + 1] = bits[inner] | own
+    return bits
