@@ -94,6 +94,8 @@ class SuffixArray:
         """One entry per distinct suffix, with ``lcp``: the symbols it shares with the one before.
 
         From the longest span down, two suffixes advance by a span wherever that level ties them.
+        Each level is a small job that shuffles: in one plan, the driver would start the scans and
+        build the broadcasts of all levels at once, and plan them all again after every stage.
         """
         entries = stored(
             self.suffixes.groupBy("rank", "head", "length").agg(
@@ -106,11 +108,12 @@ class SuffixArray:
         pairs = before.join(after, "rank").withColumn("lcp", F.lit(0))
         for span in sorted(self.levels, reverse=True)[1:]:
             tied = self.levels[span].where("tied").select("doc_id", "position", "rank")
+            tied = tied.hint("merge")
             pairs = pairs.join(tied.toDF("a", "a_at", "a_rank"), ["a", "a_at"], "left")
             pairs = pairs.join(tied.toDF("b", "b_at", "b_rank"), ["b", "b_at"], "left")
             step = F.when(F.col("a_rank") == F.col("b_rank"), span).otherwise(0)
             moved = ((F.col(name) + step).alias(name) for name in ("a_at", "b_at", "lcp"))
-            pairs = pairs.select("rank", "a", "b", *moved)
+            pairs = stored(pairs.select("rank", "a", "b", *moved))
         return stored(entries.join(pairs.select("rank", "lcp"), "rank", "left").fillna({"lcp": 0}))
 
     def _doubled(self, level: DataFrame, span: int) -> DataFrame:
