@@ -25,6 +25,9 @@ ID = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE = 4096
 _MEMO_BYTES = 64 << 20
+_MEMO_PAGE_BYTES = 1 << 20
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
+_TEXT_BYTES_PER_SLICE = 256 << 10
 # Words and gaps whose combinations show whether a tokenizer looks across the start of a word.
 _TRIAL_WORDS = ("The", "it's", "1234", "end.", "(é", "--")
 _TRIAL_GAPS = (" ", "  ", "   ", "\n", "\n\n", "\n\n\n", " \n", "\n ", "\r\n", "\t ")
@@ -66,7 +69,7 @@ def part_starts(rows: DataFrame) -> DataFrame:
 def ids_per_document(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Joined ids as one binary value per document."""
     bounds = np.concatenate([[0], np.cumsum(counts)]) * ID.itemsize
-    return _binary(ids.astype(ID, copy=False), bounds).cast(pa.binary())
+    return _binary(ids.astype(ID, copy=False), bounds)
 
 
 class _Encoder:
@@ -81,8 +84,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._pages: list[pa.RecordBatch] = []
         # First bytes of characters that are neither white space nor the start of a special token.
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -94,6 +96,21 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and the ``len(texts) + 1`` bounds between them."""
+        runs = runs_of(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_SLICE)
+        slices, word_counts = zip(*(self._words_of(texts[start:stop]) for start, stop in runs))
+        words = pa.chunked_array(slices).dictionary_encode().combine_chunks()
+        del slices
+        known, first, joined, lengths = self._ids_of(words.dictionary), 0, [], [[0]]
+        for counts in word_counts:
+            bounds = np.concatenate([[0], np.cumsum(counts)])
+            ids = known.take(words.indices[first : first + bounds[-1]])
+            joined.append(ids.flatten().to_numpy())
+            lengths.append(np.diff(ids.offsets.to_numpy()[bounds]))
+            first += bounds[-1]
+        return np.concatenate(joined), np.concatenate(lengths).cumsum()
+
+    def _words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and how many each has."""
         sizes = pc.binary_length(texts).to_numpy()
         bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
@@ -103,32 +120,39 @@ class _Encoder:
         is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _binary(data, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return _binary(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
-            # Frequent words were met early, so the newest are forgotten.
-            kept = len(self._words) * 3 // 4
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        memo = pa.Table.from_batches(self._pages, _MEMO)
+        found = pa.table({"ids": memo["ids"], "at": pc.index_in(memo["word"], words)}).drop_null()
         slots = np.full(len(words), -1)
-        slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        slots[found["at"].to_numpy()] = np.arange(len(found))
         unknown = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unknown))
-        learned = [
-            self._tokenize(unknown[at : at + _WORDS_AT_ONCE])
-            for at in range(0, len(unknown), _WORDS_AT_ONCE)
-        ]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        return self._word_ids.take(slots)
+        slots[slots < 0] = len(found) + np.arange(len(unknown))
+        # Arrow would keep the room of its hash tables while the tokenizer takes more.
+        pa.default_memory_pool().release_unused()
+        ids = found["ids"].chunks
+        for at in range(0, len(unknown), _WORDS_AT_ONCE):
+            some = unknown.take(np.arange(at, min(at + _WORDS_AT_ONCE, len(unknown))))
+            ids.append(self._tokenize(some))
+            self._remember(pa.record_batch([some, ids[-1]], schema=_MEMO))
+        return pa.chunked_array(ids, _MEMO.field("ids").type).combine_chunks().take(slots)
+
+    def _remember(self, learned: pa.RecordBatch) -> None:
+        """Add to the memo. It is kept in pages, so that it is never copied as a whole."""
+        if self._pages and self._pages[-1].nbytes < _MEMO_PAGE_BYTES:
+            last = pa.Table.from_batches([self._pages.pop(), learned])
+            (learned,) = last.combine_chunks().to_batches()
+        self._pages.append(learned)
+        sizes = np.cumsum([page.get_total_buffer_size() for page in self._pages])
+        if sizes[-1] > _MEMO_BYTES:
+            # Frequent words were met early, so the newest are forgotten.
+            del self._pages[sizes.searchsorted(_MEMO_BYTES * 3 // 4) :]
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([each.ids for each in encoded], self._word_ids.type)
+        return pa.array([each.ids for each in encoded], _MEMO.field("ids").type)
 
     def _passes_trial(self) -> bool:
         cases = itertools.product(_TRIAL_WORDS, _TRIAL_GAPS, _TRIAL_WORDS)
@@ -145,4 +169,4 @@ def _encoder(definition: str) -> _Encoder:
 
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())

@@ -19,6 +19,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     """``mapInArrow`` for functions that use this library."""
 
     def work_and_release(batches: Batches) -> Batches:
+        # On the heap that NumPy uses too, each can take the room that the other has given back.
+        pa.set_memory_pool(pa.system_memory_pool())
         yield from work(batches)
         # An idle worker would otherwise hold on to the most memory that it ever used.
         pa.default_memory_pool().release_unused()
